@@ -1,0 +1,24 @@
+"""Row counts taken while a frame is written, without a second pass."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote.
+
+    The count is collected as an observed metric of the write itself.  When
+    the optimizer proves the frame empty it drops the metric node; the count
+    then falls back to an explicit (empty) count.
+    """
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return df.count()
