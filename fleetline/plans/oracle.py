@@ -1,7 +1,258 @@
 """DuckDB SQL stating the results of the queries that SQL can express.
 
 Tables are registered as views under their names (readings, trip_records,
-boundaries, target_lists).  Tests compare each query with its SQL.
+boundaries, target_lists).  The SQL is written independently of the Spark
+code: Java whitespace is spelled out as an explicit character class, numbers
+are parsed with DuckDB's own casts behind the same textual rules.  Tests
+compare each query with its SQL.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Java whitespace (Character.isWhitespace) as an explicit RE2 class: ASCII
+# controls tab..CR and FS..US, space, and the Unicode space separators except
+# the no-break spaces U+00A0, U+2007 and U+202F.
+_JWS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_JWS}+|{_JWS}+$', '', 'g')"
+
+
+def _trim_ws(x: str) -> str:
+    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _lenient_int(x: str) -> str:
+    t = _trim_ws(x)
+    return (
+        rf"CASE WHEN regexp_full_match({t}, '[+-]?(\d+\.?\d*|\.\d+)') "
+        rf"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
+        rf"coalesce(nullif(regexp_extract({t}, '^[+-]?(\d*)', 1), ''), '0') AS INTEGER) END"
+    )
+
+
+def _java_double(x: str) -> str:
+    t = f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (
+        rf"CASE WHEN regexp_full_match({t}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
+        rf"THEN TRY_CAST({t} AS DOUBLE) "
+        rf"WHEN {t} IN ('NaN', '+NaN', '-NaN') THEN 'NaN'::DOUBLE "
+        rf"WHEN {t} IN ('Infinity', '+Infinity') THEN 'Infinity'::DOUBLE "
+        rf"WHEN {t} = '-Infinity' THEN '-Infinity'::DOUBLE END"
+    )
+
+
+def _finite(x: str) -> str:
+    t = _trim_ws(x)
+    return rf"CASE WHEN regexp_full_match({t}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _present(x: str) -> str:
+    return f"({x} IS NOT NULL AND {x} <> '')"
+
+
+def _epoch_ms(x: str) -> str:
+    t = _trim_ws(x)
+    ms = rf"CASE WHEN regexp_full_match({t}, '\d+') THEN TRY_CAST({t} AS BIGINT) END"
+    return f"(CASE WHEN {ms} >= 946684800000 AND {ms} < 4102444800000 THEN {ms} END)"
+
+
+def _distinct_null(x: str) -> str:
+    return f"(count(DISTINCT {x}) + max(CASE WHEN {x} IS NULL THEN 1 ELSE 0 END))::BIGINT"
+
+
+FEED_COLUMNS = [
+    "vehicle__identification__id", "metadata__time__epoch", "location__country__code",
+    "location__city__name", "location__latitude__value", "location__longitude__value",
+    "mobility__heading__angle", "mobility__speed__value", "metadata__provider__name",
+    "location__state__name", "vehicle__hv_battery__voltage",
+    "vehicle__hv_battery__charging_duration", "vehicle__hv_battery__energy",
+    "manufacturer__fuel__type", "vehicle__hv_battery__temperature",
+    "manufacturer__hv_battery__capacity",
+]
+TRIP_COLUMNS = [
+    "trip_id", "vehicle__identification__id", "start_epoch", "end_epoch", "ways_id",
+    "linestring", "traffic_count", "intersection_count",
+]
+NUMERIC_COLUMNS = [
+    "location__latitude__value", "location__longitude__value", "mobility__heading__angle",
+    "mobility__speed__value", "vehicle__hv_battery__voltage",
+    "vehicle__hv_battery__charging_duration", "vehicle__hv_battery__energy",
+    "vehicle__hv_battery__temperature", "manufacturer__hv_battery__capacity",
+    "location__altitude__value",
+]
+READING_COLUMNS = [
+    "vehicle__identification__id", "metadata__time__epoch", "location__country__code",
+    "location__city__name", "location__state__name", "location__latitude__value",
+    "location__longitude__value", "mobility__heading__angle", "mobility__speed__value",
+    "metadata__provider__name", "vehicle__hv_battery__voltage",
+    "vehicle__hv_battery__charging_duration", "vehicle__hv_battery__energy",
+    "manufacturer__fuel__type", "vehicle__hv_battery__temperature",
+    "manufacturer__hv_battery__capacity", "location__altitude__value",
+]
+
+
+def _coverage(table: str, cols: list[str]) -> str:
+    parts = [
+        f"SELECT {i + 1} AS ordinal, '{c}' AS \"column\", "
+        f"count(*) FILTER (WHERE {_present(c)}) * 100.0 / nullif(count(*), 0) AS coverage FROM {table}"
+        for i, c in enumerate(cols)
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _coverage_by(group: str, cols: list[str]) -> str:
+    parts = [
+        f"SELECT {group}, '{c}' AS \"column\", count(*)::BIGINT AS rows, "
+        f"count(*) FILTER (WHERE {_present(c)}) * 100.0 / count(*) AS coverage "
+        f"FROM readings GROUP BY {group}"
+        for c in cols
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _numeric_stats() -> str:
+    parts = []
+    for c in NUMERIC_COLUMNS:
+        v = _finite(c)
+        parts.append(
+            f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {_present(c)})::BIGINT AS present, "
+            f"count({v})::BIGINT AS parsed, avg({v}) AS mean, stddev_samp({v}) AS stddev, "
+            f"min({v}) AS min, max({v}) AS max FROM readings"
+        )
+    return " UNION ALL ".join(parts)
+
+
+def _spec_parts() -> str:
+    return (
+        f"SELECT list_name, ord::INTEGER AS ord, "
+        f"{_strip('CASE WHEN strpos(spec, chr(59)) > 0 THEN split_part(spec, chr(59), 1) ELSE spec END')} AS city, "
+        f"{_strip('CASE WHEN strpos(spec, chr(59)) > 0 THEN split_part(spec, chr(59), 2) END')} AS state "
+        f"FROM target_lists"
+    )
+
+
+def _ends_ci(value: str, suffix: str) -> str:
+    return f"coalesce(suffix(lower({value}), lower({suffix})), {value} IS NULL AND {suffix} IS NULL)"
+
+
+def _matched(list_name: str) -> str:
+    cols = ", ".join(f"r.{c}" for c in READING_COLUMNS + ["source_file"])
+    return (
+        f"SELECT {cols}, t.ord AS target_ord, t.city AS target_city, t.state AS target_state "
+        f"FROM readings r JOIN ({_spec_parts()}) t ON t.list_name = '{list_name}' "
+        f"AND {_ends_ci(_strip('r.location__city__name'), 't.city')} "
+        f"AND {_ends_ci(_strip('r.location__state__name'), 't.state')}"
+    )
+
+
+_TEMP = "vehicle__hv_battery__temperature"
+_READ_COLS = ", ".join(READING_COLUMNS)
+
+ORACLE_SQL: dict[str, str] = {
+    "load_readings": "SELECT * FROM readings",
+    "load_trips": "SELECT * FROM trip_records",
+    "parse_city_specs": _spec_parts(),
+    "city_distribution": (
+        "SELECT location__city__name, count(*)::BIGINT AS count FROM readings GROUP BY 1"
+    ),
+    "vehicle_count": f"SELECT {_distinct_null('vehicle__identification__id')} AS vehicles FROM readings",
+    "coverage_report": _coverage("readings", FEED_COLUMNS),
+    "trip_coverage_report": _coverage("trip_records", TRIP_COLUMNS),
+    "battery_temperature_stats": (
+        f"SELECT count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS stddev, "
+        f"min(v) AS min, max(v) AS max FROM (SELECT {_lenient_int(_TEMP)} AS v FROM readings "
+        f"WHERE {_present(_TEMP)})"
+    ),
+    "battery_temperature_stats_by_city": (
+        f"SELECT location__city__name, count(v)::BIGINT AS count, avg(v) AS mean, "
+        f"stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max FROM (SELECT location__city__name, "
+        f"CASE WHEN {_present(_TEMP)} THEN {_lenient_int(_TEMP)} END AS v FROM readings) GROUP BY 1"
+    ),
+    "temperature_values": (
+        f"SELECT {_TEMP} AS raw, CASE WHEN {_present(_TEMP)} THEN {_lenient_int(_TEMP)} END AS parsed, "
+        f"count(*)::BIGINT AS rows FROM readings GROUP BY 1"
+    ),
+    "vehicles_per_city": (
+        f"SELECT location__city__name, count(*)::BIGINT AS rows, "
+        f"{_distinct_null('vehicle__identification__id')} AS vehicles FROM readings GROUP BY 1"
+    ),
+    "city_spelling_variants": (
+        f"SELECT location__city__name AS city_raw, location__state__name AS state_raw, "
+        f"{_strip('location__city__name')} AS city_stripped, "
+        f"{_strip('location__state__name')} AS state_stripped, count(*)::BIGINT AS rows "
+        f"FROM readings GROUP BY 1, 2"
+    ),
+    "city_state_distribution": (
+        f"SELECT lower({_strip('location__city__name')}) AS city_key, "
+        f"lower({_strip('location__state__name')}) AS state_key, count(*)::BIGINT AS rows, "
+        f"{_distinct_null('vehicle__identification__id')} AS vehicles FROM readings GROUP BY 1, 2"
+    ),
+    "coverage_by_provider": _coverage_by("metadata__provider__name", FEED_COLUMNS),
+    "coverage_by_city": _coverage_by("location__city__name", FEED_COLUMNS),
+    "numeric_column_stats": _numeric_stats(),
+    "vehicle_activity": (
+        f"SELECT vehicle__identification__id, count(*)::BIGINT AS rows, "
+        f"count(DISTINCT source_file)::BIGINT AS files, count(t)::BIGINT AS timed_rows, "
+        f"make_timestamp(min(t) * 1000) AS first_time, make_timestamp(max(t) * 1000) AS last_time, "
+        f"count(*) / (SELECT count(*) FROM readings)::DOUBLE AS share "
+        f"FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t FROM readings) GROUP BY 1"
+    ),
+    "vehicles_across_cities": (
+        f"SELECT vehicle__identification__id, count(DISTINCT k)::BIGINT AS cities, count(*)::BIGINT AS rows "
+        f"FROM (SELECT *, nullif(lower({_strip('location__city__name')}), '') AS k FROM readings "
+        f"WHERE {_present('vehicle__identification__id')}) GROUP BY 1 HAVING count(DISTINCT k) >= 2"
+    ),
+    "ev_fleet_profile": (
+        f"SELECT upper({_strip('manufacturer__fuel__type')}) AS fuel_key, count(*)::BIGINT AS rows, "
+        f"{_distinct_null('vehicle__identification__id')} AS vehicles, "
+        f"count(*) FILTER (WHERE {_present(_TEMP)}) / count(*)::DOUBLE AS temperature_share, "
+        f"count(*) FILTER (WHERE {_present('vehicle__hv_battery__voltage')}) / count(*)::DOUBLE AS voltage_share "
+        f"FROM readings GROUP BY 1"
+    ),
+    "readings_per_file": (
+        f"SELECT source_file, count(*)::BIGINT AS rows, "
+        f"{_distinct_null('vehicle__identification__id')} AS vehicles, count(t)::BIGINT AS timed_rows, "
+        f"make_timestamp(min(t) * 1000) AS first_time, make_timestamp(max(t) * 1000) AS last_time "
+        f"FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t FROM readings) GROUP BY 1"
+    ),
+    "readings_per_hour": (
+        f"SELECT lower({_strip('location__city__name')}) AS city_key, "
+        f"lower({_strip('location__state__name')}) AS state_key, "
+        f"make_timestamp((t // 3600000) * 3600000000) AS hour, count(*)::BIGINT AS rows, "
+        f"{_distinct_null('vehicle__identification__id')} AS vehicles "
+        f"FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t FROM readings) "
+        f"WHERE t IS NOT NULL GROUP BY 1, 2, 3"
+    ),
+    "late_readings": (
+        f"SELECT * EXCLUDE (t) FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t, "
+        r"strptime(regexp_extract(source_file, '(\d{8}T\d{2})', 1), '%Y%m%dT%H') AS delivery_hour, "
+        f"(epoch_ms(strptime(regexp_extract(source_file, '(\\d{{8}}T\\d{{2}})', 1), '%Y%m%dT%H')) - "
+        f"{_epoch_ms('metadata__time__epoch')}) / 60000.0 AS lateness_minutes FROM readings) "
+        f"WHERE t IS NOT NULL AND delivery_hour IS NOT NULL AND lateness_minutes > 60"
+    ),
+    "duplicate_readings": (
+        f"SELECT {_READ_COLS}, count(*)::BIGINT AS copies, count(DISTINCT source_file)::BIGINT AS files "
+        f"FROM readings GROUP BY ALL HAVING count(*) >= 2"
+    ),
+    "dedup_readings": f"SELECT {_READ_COLS}, min(source_file) AS source_file FROM readings GROUP BY ALL",
+    "truncated_ways_report": (
+        "SELECT count(*)::BIGINT AS trips, count(ways_id)::BIGINT AS ways_present, "
+        "count(*) FILTER (WHERE length(ways_id) > 10)::BIGINT AS ways_cut, "
+        "count(*) FILTER (WHERE length(ways_id) > 10 AND regexp_full_match(substr(ways_id, 10, 2), '[0-9][0-9]'))::BIGINT AS ways_split "
+        "FROM trip_records"
+    ),
+    "simplify_trips": (
+        "SELECT trip_id, vehicle__identification__id, start_epoch, end_epoch, "
+        "substr(ways_id, 1, 10) AS ways_id FROM trip_records"
+    ),
+    "match_cities": _matched("extract_first"),
+    "allocate_id_blocks": (
+        "WITH t AS (SELECT * FROM (" + _spec_parts() + ") WHERE list_name = 'extract_first'), "
+        "m AS (SELECT target_ord, count(*) AS n FROM (" + _matched("extract_first") + ") GROUP BY 1), "
+        "c AS (SELECT t.ord, t.city, t.state, coalesce(m.n, 0)::BIGINT AS rows FROM t LEFT JOIN m ON m.target_ord = t.ord) "
+        "SELECT ord, city, state, rows, "
+        "(35000000000 + coalesce(sum(rows + 10) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT AS first_id, "
+        "(35000000000 + coalesce(sum(rows + 10) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + rows - 1)::BIGINT AS last_id "
+        "FROM c"
+    ),
+}
