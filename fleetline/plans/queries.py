@@ -306,3 +306,37 @@ def unmatched_targets(spark, data_dir):
     from fleetline.plans.boundary_reports import unmatched_targets as run
 
     return run(readings(spark, data_dir), catalog(spark, data_dir), target_lists(spark, data_dir))
+
+
+# --- approximate profiles ---------------------------------------------------------------
+
+def approx_vehicle_count(spark, data_dir):
+    from fleetline.plans import approx
+
+    return approx.approx_vehicle_count(readings(spark, data_dir))
+
+
+def approx_vehicles_per_city(spark, data_dir):
+    from fleetline.plans import approx
+
+    return approx.approx_vehicles_per_city(readings(spark, data_dir))
+
+
+def approx_temperature_percentiles(spark, data_dir):
+    from fleetline.plans import approx
+
+    return approx.approx_temperature_percentiles(readings(spark, data_dir))
+
+
+def approx_top_cities(spark, data_dir):
+    from fleetline.plans import approx
+
+    return approx.approx_top_cities(readings(spark, data_dir), 10)
+
+
+# --- road network ------------------------------------------------------------------------
+
+def way_components(spark, data_dir):
+    from fleetline.plans.network import way_components as run
+
+    return run(trips(spark, data_dir))

@@ -79,3 +79,25 @@ def load_readings(spark: SparkSession, path: str | Sequence[str], fmt: str | Non
 def load_trips(spark: SparkSession, path: str | Sequence[str], fmt: str | None = None) -> DataFrame:
     """Delivered trip files as strings; ``ways_id`` is required."""
     return require_columns(read_feed(spark, path, fmt), [S.WAYS_ID], "trip")
+
+
+# Marker for quoted empty fields while reading back job output; no feed value
+# holds a NUL character.
+_EMPTY_MARK = "\u0000"
+
+
+def read_job_csv(spark: SparkSession, path: str | Sequence[str], schema: str | T.StructType) -> DataFrame:
+    """Read header CSV written by ``fleetline.sources.sinks`` with null and '' kept apart.
+
+    The sinks write null as an empty field and '' as a quoted empty string.
+    """
+    df = (
+        spark.read.schema(schema).option("header", True)
+        .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
