@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.functions import geo
 from fleetline.functions.numbers import java_double
-from fleetline.session import sized_broadcast
+from fleetline.session import materialize, sized_broadcast
 from fleetline.sources.boundaries import boundary_edges, parse_catalog
 
 BANDS_PER_DEGREE = 64
@@ -78,7 +78,9 @@ def build_index(catalog: DataFrame) -> BoundaryIndex:
         )
         .select("_c_x", "_c_y", F.col("_b_name").alias("_c_name"))
     )
-    return BoundaryIndex(meta=meta, bands=bands, cells=cells)
+    # The side tables are small; checkpointing them once spares re-parsing the
+    # catalog for every size check and join.
+    return BoundaryIndex(meta=materialize(meta), bands=materialize(bands), cells=materialize(cells))
 
 
 def point_columns(df: DataFrame) -> DataFrame:

@@ -47,12 +47,16 @@ def percent_half_up(part, whole):
 
 # --- whole feed --------------------------------------------------------------
 
-def number_and_shard(readings: DataFrame, output: str | None, start: int = 2, shards: int = 10) -> JobResult:
+def number_and_shard(
+    readings: DataFrame, output: str | None, start: int = 2, shards: int = 10,
+    materialize: bool = False,
+) -> JobResult:
     """Number every reading from ``start``, shard by vehicle, write header CSV.
 
-    Returns the numbered frame and the row count.
+    Returns the numbered frame and the row count.  ``materialize`` must be set
+    when ``readings`` comes out of a shuffle (see ``operators.ids``).
     """
-    numbered = number_rows(readings, start)
+    numbered = number_rows(readings, start, materialize=materialize)
     if output is None:
         return JobResult(numbered)
     n = write_counted(numbered, lambda d: sinks.write_sharded_csv(d, output, shards, S.VEHICLE))
@@ -61,11 +65,11 @@ def number_and_shard(readings: DataFrame, output: str | None, start: int = 2, sh
 
 def extract_city(
     readings: DataFrame, city: str, state: str, output: str | None,
-    start: int, shards: int = 1,
+    start: int, shards: int = 1, materialize: bool = False,
 ) -> JobResult:
     """Keep one city and state by suffix match, number from ``start``, shard, write."""
     kept = readings.filter(city_state_match(S.CITY, S.STATE, F.lit(city), F.lit(state)))
-    numbered = number_rows(kept, start)
+    numbered = number_rows(kept, start, materialize=materialize)
     if output is None:
         return JobResult(numbered)
     n = write_counted(numbered, lambda d: sinks.write_sharded_csv(d, output, shards, S.VEHICLE))
@@ -117,11 +121,11 @@ def points_in_boundary(readings: DataFrame, catalog: DataFrame, name: str | None
 
 def validate_city(
     readings: DataFrame, catalog: DataFrame, name: str | None, output: str | None,
-    start: int = 35_000_000_000, shards: int = 1,
+    start: int = 35_000_000_000, shards: int = 1, materialize: bool = False,
 ) -> JobResult:
     """Keep readings inside a named boundary, number, shard, write; value = share kept."""
     kept = points_in_boundary(readings, catalog, name)
-    numbered = number_rows(kept, start)
+    numbered = number_rows(kept, start, materialize=materialize)
     if output is None:
         return JobResult(numbered)
     k = write_counted(numbered, lambda d: sinks.write_sharded_csv(d, output, shards, S.VEHICLE))
@@ -145,25 +149,29 @@ def allocate_id_blocks(readings: DataFrame, targets: DataFrame, start: int, gap:
     )
 
 
-def number_targets(tagged: DataFrame, blocks: DataFrame, broadcast_ok: bool, start_col: str = "first_id") -> DataFrame:
+def number_targets(
+    tagged: DataFrame, blocks: DataFrame, broadcast_ok: bool, start_col: str = "first_id",
+    materialize: bool = False,
+) -> DataFrame:
     """Number matched rows per target from the target's block start."""
     starts = F.broadcast(blocks.select(F.col(S.LIST_ORD).alias("target_ord"), F.col(start_col).alias("_blk")))
     with_start = tagged.join(starts, "target_ord", "left")
     numbered = number_rows(
-        with_start, F.col("_blk"), groups=["target_ord"], materialize=not broadcast_ok
+        with_start, F.col("_blk"), groups=["target_ord"],
+        materialize=materialize or not broadcast_ok,
     )
     return numbered.drop("_blk")
 
 
 def extract_cities(
     readings: DataFrame, target_lists: DataFrame, list_name: str, output: str | None,
-    start: int, gap: int = 10, shards: int = 1,
+    start: int, gap: int = 10, shards: int = 1, materialize: bool = False,
 ) -> JobResult:
     """Every target of a list in one pass, with disjoint id blocks and one folder each."""
     targets = target_list(target_lists, list_name)
     tagged, bc = match_targets(readings, targets)
     blocks = allocate_id_blocks(readings, targets, start, gap)
-    numbered = number_targets(tagged, blocks, bc)
+    numbered = number_targets(tagged, blocks, bc, materialize=materialize)
     cols = list(readings.columns) + ["target_ord", "target_city", "target_state", S.NODE_ID]
     numbered = numbered.select(*cols)
     if output is not None:
@@ -187,6 +195,7 @@ def _check_targets(tagged: DataFrame, catalog: DataFrame, name_col: str) -> Data
 def validate_cities(
     readings: DataFrame, catalog: DataFrame, target_lists: DataFrame, list_name: str,
     output: str | None, start: int = 35_000_000_000, shards: int = 1,
+    materialize: bool = False,
 ) -> JobResult:
     """Each listed city against its own boundary; kept rows numbered per city."""
     targets = _validation_targets(target_lists, list_name)
@@ -212,7 +221,7 @@ def validate_cities(
     kept = tested.filter("_inside").drop("_x", "_y", "_has_boundary", "_inside")
     numbered = number_rows(
         kept.withColumn("_blk", F.lit(start).cast("long")), F.col("_blk"),
-        groups=["target_ord"], materialize=not bc,
+        groups=["target_ord"], materialize=materialize or not bc,
     ).drop("_blk")
     cols = list(readings.columns) + ["target_ord", "target_city", "target_state", S.NODE_ID]
     numbered = numbered.select(*cols)
@@ -227,10 +236,12 @@ def validate_cities(
 def extract_and_validate_cities(
     readings: DataFrame, catalog: DataFrame, target_lists: DataFrame, list_name: str,
     extract_output: str | None, kept_output: str | None, start: int, gap: int = 10,
-    shards: int = 1,
+    shards: int = 1, materialize: bool = False,
 ) -> JobResult:
     """Extract a list with id blocks, then keep each target's rows inside its boundary."""
-    ext = extract_cities(readings, target_lists, list_name, extract_output, start, gap, shards)
+    ext = extract_cities(
+        readings, target_lists, list_name, extract_output, start, gap, shards, materialize
+    )
     tested = _check_targets(ext.frame, catalog, "target_city")
     kept = tested.filter("_inside").drop("_x", "_y", "_has_boundary", "_inside")
     targets = target_list(target_lists, list_name)

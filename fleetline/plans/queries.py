@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.plans import jobs as J
 from fleetline.plans import reports as R
-from fleetline.session import output_root
+from fleetline.session import output_root, spread_scan
 from fleetline.sources import boundaries as B
 from fleetline.sources import feeds
 from fleetline.sources.targets import parse_city_specs, target_list
@@ -29,10 +29,20 @@ BATCH_STARTS = {EXTRACT_FIRST: 35_000_000_000, EXTRACT_SECOND: 35_007_000_000}
 VALIDATION_START = 35_000_000_000
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def scanned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings exactly as the scan delivers them (repeatable row order)."""
     return feeds.load_readings(spark, f"{data_dir}/readings.parquet")
 
 
+def spread_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    """Readings spread over the session's task slots when the scan is narrow."""
+    return spread_scan(scanned_readings(spark, data_dir))
+
+
+def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_readings(spark, data_dir)[0]
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.load_trips(spark, f"{data_dir}/trip_records.parquet")
 
@@ -60,7 +70,7 @@ def _first_target(spark: SparkSession, data_dir: str, list_name: str):
 # --- loading -------------------------------------------------------------------
 
 def load_readings(spark, data_dir):
-    return readings(spark, data_dir)
+    return scanned_readings(spark, data_dir)
 
 
 def load_trips(spark, data_dir):
@@ -82,7 +92,10 @@ def parse_city_specs_query(spark, data_dir):
 # --- whole-feed jobs -------------------------------------------------------------
 
 def number_and_shard(spark, data_dir):
-    return J.number_and_shard(readings(spark, data_dir), _out(spark, "number_and_shard"), 2, 10).frame
+    # Numbering is light work: the scan is used as delivered, which keeps row
+    # order repeatable without a checkpoint; the write shuffles by vehicle.
+    r = scanned_readings(spark, data_dir)
+    return J.number_and_shard(r, _out(spark, "number_and_shard"), 2, 10).frame
 
 
 def assign_node_ids(spark, data_dir):
@@ -118,23 +131,23 @@ def simplify_trips(spark, data_dir):
 
 def extract_city(spark, data_dir):
     city, state = _first_target(spark, data_dir, EXTRACT_FIRST)
+    r, spread = spread_readings(spark, data_dir)
     return J.extract_city(
-        readings(spark, data_dir), city, state, _out(spark, "extract_city"),
-        BATCH_STARTS[EXTRACT_FIRST], 1,
+        r, city, state, _out(spark, "extract_city"), BATCH_STARTS[EXTRACT_FIRST], 1, spread,
     ).frame
 
 
 def validate_city(spark, data_dir):
     name, _ = _first_target(spark, data_dir, VALIDATE_HIGH)
+    r, spread = spread_readings(spark, data_dir)
     return J.validate_city(
-        readings(spark, data_dir), catalog(spark, data_dir), name,
-        _out(spark, "validate_city"), VALIDATION_START, 1,
+        r, catalog(spark, data_dir), name, _out(spark, "validate_city"), VALIDATION_START, 1, spread,
     ).frame
 
 
 def points_in_boundary(spark, data_dir):
     name, _ = _first_target(spark, data_dir, VALIDATE_HIGH)
-    return J.points_in_boundary(readings(spark, data_dir), catalog(spark, data_dir), name)
+    return J.points_in_boundary(spread_readings(spark, data_dir)[0], catalog(spark, data_dir), name)
 
 
 # --- target lists ---------------------------------------------------------------------
@@ -143,33 +156,38 @@ def match_cities(spark, data_dir):
     from fleetline.operators.matching import match_targets
 
     targets = target_list(target_lists(spark, data_dir), EXTRACT_FIRST)
-    return match_targets(readings(spark, data_dir), targets)[0]
+    return match_targets(spread_readings(spark, data_dir)[0], targets)[0]
 
 
 def allocate_id_blocks(spark, data_dir):
     targets = target_list(target_lists(spark, data_dir), EXTRACT_FIRST)
-    return J.allocate_id_blocks(readings(spark, data_dir), targets, BATCH_STARTS[EXTRACT_FIRST], 10)
+    r = spread_readings(spark, data_dir)[0]
+    return J.allocate_id_blocks(r, targets, BATCH_STARTS[EXTRACT_FIRST], 10)
 
 
 def extract_cities(spark, data_dir):
+    r, spread = spread_readings(spark, data_dir)
     return J.extract_cities(
-        readings(spark, data_dir), target_lists(spark, data_dir), EXTRACT_FIRST,
-        _out(spark, "extract_cities"), BATCH_STARTS[EXTRACT_FIRST],
+        r, target_lists(spark, data_dir), EXTRACT_FIRST,
+        _out(spark, "extract_cities"), BATCH_STARTS[EXTRACT_FIRST], materialize=spread,
     ).frame
 
 
 def validate_cities(spark, data_dir):
+    r, spread = spread_readings(spark, data_dir)
     return J.validate_cities(
-        readings(spark, data_dir), catalog(spark, data_dir), target_lists(spark, data_dir),
-        VALIDATE_HIGH, _out(spark, "validate_cities"), VALIDATION_START,
+        r, catalog(spark, data_dir), target_lists(spark, data_dir),
+        VALIDATE_HIGH, _out(spark, "validate_cities"), VALIDATION_START, materialize=spread,
     ).frame
 
 
 def extract_and_validate_cities(spark, data_dir):
+    r, spread = spread_readings(spark, data_dir)
     return J.extract_and_validate_cities(
-        readings(spark, data_dir), catalog(spark, data_dir), target_lists(spark, data_dir),
+        r, catalog(spark, data_dir), target_lists(spark, data_dir),
         EXTRACT_FIRST, _out(spark, "extract_and_validate_cities/extracted"),
         _out(spark, "extract_and_validate_cities/kept"), BATCH_STARTS[EXTRACT_FIRST],
+        materialize=spread,
     ).frame
 
 
@@ -278,26 +296,26 @@ def trip_segments(spark, data_dir):
 def match_boundaries(spark, data_dir):
     from fleetline.plans.boundary_reports import match_boundaries as run
 
-    return run(readings(spark, data_dir), catalog(spark, data_dir))
+    return run(spread_readings(spark, data_dir)[0], catalog(spark, data_dir))
 
 
 def boundary_retention(spark, data_dir):
     from fleetline.plans.boundary_reports import boundary_retention as run
 
-    return run(readings(spark, data_dir), catalog(spark, data_dir))
+    return run(spread_readings(spark, data_dir)[0], catalog(spark, data_dir))
 
 
 def boundary_city_crosscheck(spark, data_dir):
     from fleetline.plans.boundary_reports import boundary_city_crosscheck as run
 
-    return run(readings(spark, data_dir), catalog(spark, data_dir))
+    return run(spread_readings(spark, data_dir)[0], catalog(spark, data_dir))
 
 
 def boundary_rejects(spark, data_dir):
     from fleetline.plans.boundary_reports import boundary_rejects as run
 
     return run(
-        readings(spark, data_dir), catalog(spark, data_dir), target_lists(spark, data_dir),
+        spread_readings(spark, data_dir)[0], catalog(spark, data_dir), target_lists(spark, data_dir),
         VALIDATE_HIGH, _out(spark, "boundary_rejects/quarantine"),
     )
 

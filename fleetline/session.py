@@ -65,3 +65,19 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_scan(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Spread a scan that yields fewer partitions than the session's task slots.
+
+    A feed packed into one large row group is read by one task; CPU-heavy
+    jobs (suffix matching, containment) then run single-threaded.  Such a
+    scan is round-robin repartitioned to the default parallelism.  Large
+    inputs already split into many partitions are returned unchanged.  The
+    flag tells whether a shuffle was added, since row order after a shuffle
+    is not repeatable and id assignment must then checkpoint first.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df, False
+    return df.repartition(want), True
