@@ -358,3 +358,23 @@ def way_components(spark, data_dir):
     from fleetline.plans.network import way_components as run
 
     return run(trips(spark, data_dir))
+
+
+# --- learned from the fleet ---------------------------------------------------------------
+
+def infer_missing_city(spark, data_dir):
+    from fleetline.plans.learned import infer_missing_city as run
+
+    return run(readings(spark, data_dir))
+
+
+def location_clusters(spark, data_dir):
+    from fleetline.plans.learned import location_clusters as run
+
+    return run(readings(spark, data_dir))
+
+
+def battery_temperature_anomalies(spark, data_dir):
+    from fleetline.plans.learned import battery_temperature_anomalies as run
+
+    return run(readings(spark, data_dir))
