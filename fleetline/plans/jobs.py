@@ -19,6 +19,7 @@ from fleetline.functions.text import city_state_match
 from fleetline.operators import containment as C
 from fleetline.operators.counting import write_counted
 from fleetline.operators.ids import allocate_blocks, number_rows
+from fleetline.session import materialize as checkpoint_frame
 from fleetline.operators.matching import match_targets
 from fleetline.sources import sinks
 from fleetline.sources.boundaries import parse_catalog
@@ -138,6 +139,11 @@ def validate_city(
 def allocate_id_blocks(readings: DataFrame, targets: DataFrame, start: int, gap: int = 10) -> DataFrame:
     """ord, city, state, rows, first_id, last_id for an ordered target list."""
     tagged, _ = match_targets(readings, targets)
+    return blocks_from_tagged(tagged, targets, start, gap)
+
+
+def blocks_from_tagged(tagged: DataFrame, targets: DataFrame, start: int, gap: int) -> DataFrame:
+    """Id blocks of the targets from rows already tagged with ``target_ord``."""
     counts = tagged.groupBy(F.col("target_ord").alias(S.LIST_ORD)).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -170,8 +176,12 @@ def extract_cities(
     """Every target of a list in one pass, with disjoint id blocks and one folder each."""
     targets = target_list(target_lists, list_name)
     tagged, bc = match_targets(readings, targets)
-    blocks = allocate_id_blocks(readings, targets, start, gap)
-    numbered = number_targets(tagged, blocks, bc, materialize=materialize)
+    if materialize or not bc:
+        # The tagged rows came out of a shuffle: checkpoint them once, then
+        # count blocks and number from the same repeatable copy.
+        tagged = checkpoint_frame(tagged)
+    blocks = blocks_from_tagged(tagged, targets, start, gap)
+    numbered = number_targets(tagged, blocks, True)
     cols = list(readings.columns) + ["target_ord", "target_city", "target_state", S.NODE_ID]
     numbered = numbered.select(*cols)
     if output is not None:
@@ -201,6 +211,10 @@ def validate_cities(
     targets = _validation_targets(target_lists, list_name)
     tagged, bc = match_targets(readings, targets)
     tested = _check_targets(tagged, catalog, "target_city")
+    if materialize or not bc:
+        # Checkpoint once: the report and the numbering read the same rows.
+        tested = checkpoint_frame(tested)
+        bc, materialize = True, False
     usable = C.usable_names(catalog).select(F.col(S.BOUNDARY_NAME).alias("_u"))
     summary = (
         tested.groupBy(F.col("target_ord").alias(S.LIST_ORD))

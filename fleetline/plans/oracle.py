@@ -255,4 +255,48 @@ ORACLE_SQL: dict[str, str] = {
         "(35000000000 + coalesce(sum(rows + 10) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + rows - 1)::BIGINT AS last_id "
         "FROM c"
     ),
+    "trip_way_stats": (
+        "WITH t AS (SELECT DISTINCT ON (trip_id) * FROM trip_records), "
+        "w AS (SELECT trip_id, CASE WHEN ways_id IS NULL THEN NULL ELSE "
+        "list_filter(list_transform(string_split(ways_id, ','), lambda x: trim(x)), lambda x: regexp_full_match(x, '[0-9]+')) END AS toks, "
+        "linestring, start_epoch, end_epoch FROM t) "
+        "SELECT trip_id, len(toks)::INTEGER AS ways, "
+        "len(list_distinct(list_transform(toks, lambda x: x::DECIMAL(38,0))))::INTEGER AS distinct_ways, "
+        "CASE WHEN linestring IS NULL OR trim(linestring) = '' OR upper(linestring) LIKE '%EMPTY%' THEN NULL "
+        "WHEN trim(regexp_extract(linestring, '(?i)^\\s*LINESTRING\\s*\\((.*)\\)\\s*$', 1)) = '' THEN 0 "
+        "ELSE len(string_split(regexp_extract(linestring, '(?i)^\\s*LINESTRING\\s*\\((.*)\\)\\s*$', 1), ',')) END::INTEGER AS vertices, "
+        "CASE WHEN regexp_full_match(trim(start_epoch), '[0-9]+') AND regexp_full_match(trim(end_epoch), '[0-9]+') "
+        "THEN (trim(end_epoch)::BIGINT - trim(start_epoch)::BIGINT) / 1000.0 END AS duration_s FROM w"
+    ),
+    "trip_readings": (
+        "WITH t AS (SELECT DISTINCT ON (trip_id) trip_id, vehicle__identification__id AS v, "
+        "CASE WHEN regexp_full_match(trim(start_epoch), '[0-9]+') THEN trim(start_epoch)::BIGINT END AS s, "
+        "CASE WHEN regexp_full_match(trim(end_epoch), '[0-9]+') THEN trim(end_epoch)::BIGINT END AS e "
+        "FROM trip_records), "
+        f"r AS (SELECT vehicle__identification__id AS v, {_epoch_ms('metadata__time__epoch')} AS ms FROM readings) "
+        "SELECT t.trip_id, CASE WHEN t.v IS NOT NULL AND t.v <> '' AND t.s IS NOT NULL AND t.e IS NOT NULL AND t.s <= t.e "
+        "THEN (SELECT count(*) FROM r WHERE r.v = t.v AND r.ms BETWEEN t.s AND t.e) END::BIGINT AS readings FROM t"
+    ),
+    "trip_segments": (
+        f"WITH p AS (SELECT vehicle__identification__id AS v, {_epoch_ms('metadata__time__epoch')} AS t FROM readings "
+        f"WHERE {_present('vehicle__identification__id')}), "
+        "d AS (SELECT v, t, count(*) AS n FROM p WHERE t IS NOT NULL GROUP BY v, t), "
+        "q AS (SELECT v, t, n, CASE WHEN t - lag(t) OVER (PARTITION BY v ORDER BY t) <= 600000 THEN 0 ELSE 1 END AS f "
+        "FROM d), "
+        "s AS (SELECT v, t, n, sum(f) OVER (PARTITION BY v ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg FROM q) "
+        "SELECT v AS vehicle__identification__id, seg::INTEGER AS segment, make_timestamp(min(t) * 1000) AS start_time, "
+        "make_timestamp(max(t) * 1000) AS end_time, sum(n)::BIGINT AS readings FROM s GROUP BY v, seg"
+    ),
+    "assign_node_ids": (
+        "SELECT *, (1 + row_number() OVER (ORDER BY source_file ASC NULLS FIRST, metadata__time__epoch ASC NULLS FIRST, "
+        "vehicle__identification__id ASC NULLS FIRST, location__country__code ASC NULLS FIRST, "
+        "location__city__name ASC NULLS FIRST, location__state__name ASC NULLS FIRST, "
+        "location__latitude__value ASC NULLS FIRST, location__longitude__value ASC NULLS FIRST, "
+        "mobility__heading__angle ASC NULLS FIRST, mobility__speed__value ASC NULLS FIRST, "
+        "metadata__provider__name ASC NULLS FIRST, vehicle__hv_battery__voltage ASC NULLS FIRST, "
+        "vehicle__hv_battery__charging_duration ASC NULLS FIRST, vehicle__hv_battery__energy ASC NULLS FIRST, "
+        "manufacturer__fuel__type ASC NULLS FIRST, vehicle__hv_battery__temperature ASC NULLS FIRST, "
+        "manufacturer__hv_battery__capacity ASC NULLS FIRST, location__altitude__value ASC NULLS FIRST))::BIGINT AS node_id "
+        "FROM readings"
+    ),
 }

@@ -40,7 +40,8 @@ def spread_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_readings(spark, data_dir)[0]
+    """Readings for aggregation reports: partial aggregation keeps a narrow scan cheap."""
+    return scanned_readings(spark, data_dir)
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +285,7 @@ def trip_way_stats(spark, data_dir):
 
 
 def trip_readings(spark, data_dir):
-    return R.trip_readings(trips(spark, data_dir), readings(spark, data_dir))
+    return R.trip_readings(trips(spark, data_dir), spread_readings(spark, data_dir)[0])
 
 
 def trip_segments(spark, data_dir):
@@ -365,16 +366,16 @@ def way_components(spark, data_dir):
 def infer_missing_city(spark, data_dir):
     from fleetline.plans.learned import infer_missing_city as run
 
-    return run(readings(spark, data_dir))
+    return run(spread_readings(spark, data_dir)[0])
 
 
 def location_clusters(spark, data_dir):
     from fleetline.plans.learned import location_clusters as run
 
-    return run(readings(spark, data_dir))
+    return run(spread_readings(spark, data_dir)[0])
 
 
 def battery_temperature_anomalies(spark, data_dir):
     from fleetline.plans.learned import battery_temperature_anomalies as run
 
-    return run(readings(spark, data_dir))
+    return run(spread_readings(spark, data_dir)[0])
