@@ -50,8 +50,23 @@ class BoundaryIndex:
     cells: DataFrame
 
 
+# Side tables already built in this session, by the catalog plan's semantic hash.
+_INDEXES: dict[tuple[str, int], BoundaryIndex] = {}
+
+
 def build_index(catalog: DataFrame) -> BoundaryIndex:
-    """Side tables for containment tests over the usable catalog entries."""
+    """Side tables for containment tests over the usable catalog entries.
+
+    The tables are checkpointed once per catalog and session and reused by
+    later jobs of the same session.
+    """
+    key = (catalog.sparkSession.sparkContext.applicationId, catalog.semanticHash())
+    if key not in _INDEXES:
+        _INDEXES[key] = _build_index(catalog)
+    return _INDEXES[key]
+
+
+def _build_index(catalog: DataFrame) -> BoundaryIndex:
     edges = boundary_edges(catalog)
     meta = edges.groupBy(S.BOUNDARY_NAME).agg(
         F.least(F.min("x1"), F.min("x2")).alias("_b_xmin"),
@@ -140,4 +155,10 @@ def inside_any(df: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def usable_names(catalog: DataFrame) -> DataFrame:
-    return parse_catalog(catalog).filter("valid").select(S.BOUNDARY_NAME)
+    """Names of the usable entries (one row each)."""
+    return build_index(catalog).meta.select(F.col("_b_name").alias(S.BOUNDARY_NAME))
+
+
+def valid_coordinates(df: DataFrame) -> DataFrame:
+    """Rows whose latitude and longitude both parse as doubles (no range check)."""
+    return df.filter(java_double(S.LAT).isNotNull() & java_double(S.LON).isNotNull())

@@ -39,10 +39,9 @@ def match_targets(
         F.lower(F.col("city")).alias("_t_key"),
     ).filter(F.col("_t_key").isNotNull())
     # Distinct key lengths of a target list: a handful of small integers.
-    lengths = sorted(
-        r[0] for r in t.select(F.char_length("_t_key").alias("n")).distinct().collect()
-    )
-    n_targets = t.count()
+    by_length = t.groupBy(F.char_length("_t_key").alias("n")).count().collect()
+    lengths = sorted(r["n"] for r in by_length)
+    n_targets = sum(r["count"] for r in by_length)
     broadcast = n_targets <= BROADCAST_MAX_ROWS
     key = fold_key(S.CITY)
     offers = F.array_distinct(

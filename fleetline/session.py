@@ -80,4 +80,6 @@ def spread_scan(df: DataFrame) -> tuple[DataFrame, bool]:
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df, False
-    return df.repartition(want), True
+    # Hashing the scan position places rows without the local sort that a
+    # round-robin repartition does to stay repeatable.
+    return df.repartition(want, F.monotonically_increasing_id()), True
