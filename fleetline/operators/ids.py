@@ -99,7 +99,9 @@ def number_rows_ordered(
     checkpointed so that the counting pass and the numbering pass see the same
     partitions.  Rows equal in every ``order_by`` column get adjacent ids.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # As many ranges as the input has splits (at least the task slots), so a
+    # range stays about the size of an input split.
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     order = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return number_rows(ranged, start, id_col=id_col, materialize=True)

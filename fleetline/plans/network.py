@@ -9,11 +9,11 @@ from fleetline import schema as S
 from fleetline.operators.graph import connected_components
 
 
-def way_sequence(ways) -> "F.Column":
+def way_sequence(ways, as_type: str = "long") -> "F.Column":
     """Kept way numbers of a ways_id text in travel order: trimmed all-digit tokens."""
     toks = F.transform(F.split(ways, ","), lambda t: F.trim(t))
     kept = F.filter(toks, lambda t: t.rlike(r"^\d+$"))
-    return F.filter(F.transform(kept, lambda t: t.try_cast("long")), lambda v: v.isNotNull())
+    return F.filter(F.transform(kept, lambda t: t.try_cast(as_type)), lambda v: v.isNotNull())
 
 
 def way_links(trips: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -379,3 +379,9 @@ def battery_temperature_anomalies(spark, data_dir):
     from fleetline.plans.learned import battery_temperature_anomalies as run
 
     return run(spread_readings(spark, data_dir)[0])
+
+
+def city_inference_accuracy(spark, data_dir):
+    from fleetline.plans.learned import city_inference_accuracy as run
+
+    return run(spread_readings(spark, data_dir)[0])

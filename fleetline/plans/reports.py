@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetline import schema as S
 from fleetline.functions.numbers import (
-    digits_long, epoch_millis, epoch_time, finite_double, hour_of_millis, java_double,
+    EPOCH_MS_MAX, EPOCH_MS_MIN, digits_long, epoch_millis, epoch_time, finite_double, hour_of_millis, java_double,
     java_trim, lenient_int, present,
 )
 from fleetline.functions.text import fold_key, java_strip
@@ -284,13 +284,6 @@ def truncated_ways_report(trips: DataFrame) -> DataFrame:
     )
 
 
-def way_tokens(ways) -> "F.Column":
-    """Kept way numbers of a ways_id text, in order: trimmed all-digit tokens."""
-    toks = F.transform(F.split(ways, ","), lambda t: F.trim(t))
-    kept = F.filter(toks, lambda t: t.rlike(r"^\d+$"))
-    return F.transform(kept, lambda t: t.try_cast("decimal(38,0)"))
-
-
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip id; repeated trip rows are identical copies."""
     return trips.dropDuplicates([S.TRIP_ID])
@@ -298,7 +291,11 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 def trip_way_stats(trips: DataFrame) -> DataFrame:
     t = distinct_trips(trips)
-    tokens = way_tokens(F.col(S.WAYS_ID))
+    # All-digit tokens as text; numeric identity is the text without leading zeros.
+    tokens = F.filter(
+        F.transform(F.split(F.col(S.WAYS_ID), ","), lambda t: F.trim(t)), lambda t: t.rlike(r"^\d+$")
+    )
+    numbers = F.transform(tokens, lambda t: F.regexp_replace(t, r"^0+(?=\d)", ""))
     line = F.col(S.LINESTRING)
     body = F.regexp_extract(line, r"(?i)^\s*LINESTRING\s*\((.*)\)\s*$", 1)
     vertices = F.when(
@@ -308,7 +305,7 @@ def trip_way_stats(trips: DataFrame) -> DataFrame:
     return t.select(
         S.TRIP_ID,
         F.when(F.col(S.WAYS_ID).isNotNull(), F.size(tokens)).cast("int").alias("ways"),
-        F.when(F.col(S.WAYS_ID).isNotNull(), F.size(F.array_distinct(tokens))).cast("int").alias("distinct_ways"),
+        F.when(F.col(S.WAYS_ID).isNotNull(), F.size(F.array_distinct(numbers))).cast("int").alias("distinct_ways"),
         vertices.cast("int").alias("vertices"),
         ((end - start) / F.lit(1000.0)).alias("duration_s"),
     )
@@ -333,8 +330,12 @@ def trip_readings(trips: DataFrame, readings: DataFrame) -> DataFrame:
     ok = start.isNotNull() & end.isNotNull() & (start <= end) & present(v)
     windows = t.select(S.TRIP_ID, F.when(ok, v).alias("_tv"), F.when(ok, start).alias("_ts"),
                        F.when(ok, end).alias("_te"))
-    hours = windows.filter(F.col("_tv").isNotNull()).withColumn(
-        "_h", F.explode(F.sequence(F.floor(F.col("_ts") / HOUR_MS), F.floor(F.col("_te") / HOUR_MS)))
+    # Only hours inside the valid reading-time range can hold readings, so a
+    # window is clipped to it before it is cut into hours.
+    lo = F.greatest(F.col("_ts"), F.lit(EPOCH_MS_MIN))
+    hi = F.least(F.col("_te"), F.lit(EPOCH_MS_MAX - 1))
+    hours = windows.filter(F.col("_tv").isNotNull() & (lo <= hi)).withColumn(
+        "_h", F.explode(F.sequence(F.floor(lo / HOUR_MS), F.floor(hi / HOUR_MS)))
     ).withColumn("_lo", F.greatest(F.col("_ts"), F.col("_h") * HOUR_MS)).withColumn(
         "_hi", F.least(F.col("_te"), F.col("_h") * HOUR_MS + (HOUR_MS - 1))
     ).withColumn(

@@ -112,3 +112,15 @@ def test_match_boundaries_flags(spark):
     got = {r[S.VEHICLE]: (r.has_boundary, r.inside) for r in match_boundaries(df, cat).collect()}
     assert got == {"a": (True, True), "b": (True, False), "c": (False, None), "d": (False, None),
                    "e": (False, None), "f": (True, False)}
+
+
+def test_catalog_json_source(spark):
+    import json
+    import tempfile
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = f"{work}/boundaries.json"
+    with open(path, "w") as f:
+        json.dump({"boundary_list": dict(CATALOG)}, f, indent=2)
+    got = sorted(map(tuple, B.read_boundary_json(spark, path).collect()))
+    assert got == sorted(CATALOG)
