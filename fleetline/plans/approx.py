@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.functions.numbers import lenient_int, present
 
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the distinct-count sketches: the feed-wide
+# count affords a finer sketch than one kept per city.
 DISTINCT_RSD = 0.005
+PER_GROUP_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def _distinct_estimate(c: str):
+def _distinct_estimate(c: str, rsd: float = DISTINCT_RSD):
     v = F.col(c)
     return (
-        F.approx_count_distinct(v, DISTINCT_RSD) + F.max(F.when(v.isNull(), 1).otherwise(0))
+        F.approx_count_distinct(v, rsd) + F.max(F.when(v.isNull(), 1).otherwise(0))
     ).cast("double")
 
 
@@ -32,7 +34,8 @@ def approx_vehicle_count(readings: DataFrame) -> DataFrame:
 
 def approx_vehicles_per_city(readings: DataFrame) -> DataFrame:
     return readings.groupBy(S.CITY).agg(
-        F.count(F.lit(1)).alias("rows"), _distinct_estimate(S.VEHICLE).alias("vehicles_estimate")
+        F.count(F.lit(1)).alias("rows"),
+        _distinct_estimate(S.VEHICLE, PER_GROUP_RSD).alias("vehicles_estimate"),
     )
 
 
