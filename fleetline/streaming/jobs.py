@@ -57,9 +57,16 @@ def run(writer) -> None:
     query.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_progress(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Progress rows of the batches before ``batch_id``.
+
+    Every batch writes its progress row before the next batch starts, so the
+    folder exists from the second batch on.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).filter(F.col("batch") < batch_id)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -197,7 +204,7 @@ def number_and_shard(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = _read_or_empty(spark, progress, "batch long, rows long").filter(F.col("batch") < batch_id)
+        done = _read_progress(spark, progress, "batch long, rows long", batch_id)
         offset = start + int(done.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
         starts = F.broadcast(_file_starts(batch, offset).select(S.SOURCE_FILE, "_fstart"))
         keyed = batch.join(starts, S.SOURCE_FILE, "left")
@@ -230,8 +237,7 @@ def extract_cities(
         spark = batch.sparkSession
         tagged, bc = match_targets(batch, targets)
         done = (
-            _read_or_empty(spark, progress, "batch long, target_ord int, rows long")
-            .filter(F.col("batch") < batch_id)
+            _read_progress(spark, progress, "batch long, target_ord int, rows long", batch_id)
             .groupBy("target_ord").agg(F.sum("rows").alias("_done"))
         )
         per_target = tagged.groupBy("target_ord").agg(F.count(F.lit(1)).alias("rows"))
@@ -270,7 +276,7 @@ def readings_per_hour(stream: DataFrame, checkpoint: str, output: str, allowance
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = _read_or_empty(spark, progress, "batch long, max_time long").filter(F.col("batch") < batch_id)
+        prior = _read_progress(spark, progress, "batch long, max_time long", batch_id)
         prior_max = prior.agg(F.max("max_time")).first()[0]
         t = epoch_millis(S.EPOCH)
         timed = batch.select(
