@@ -59,10 +59,13 @@ def write_partitioned_csv(
     other folders are left alone.  ``expected`` lists partition values that must
     be replaced even when they have no rows now; those folders are overwritten
     with a header-only file so their old rows disappear.  Within a folder, all
-    rows of one ``key`` value land in one file.
+    rows of one ``key`` value land in one file, and a folder has at most
+    ``shards`` files; different folders are written by different tasks.
     """
     parts = list(partition_cols)
-    data = df.repartition(shards, *[F.col(c) for c in parts], F.col(key))
+    shard = F.pmod(F.hash(F.col(key)), F.lit(shards))
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), shards)
+    data = df.repartition(tasks, *[F.col(c) for c in parts], shard)
     (
         _writer(data)
         .mode("overwrite")

@@ -137,3 +137,19 @@ def test_csv_headers_must_agree(spark):
         assert S.VEHICLE in str(e)
     else:
         raise AssertionError("missing feed columns must fail")
+
+
+def test_target_folders_hold_at_most_shards_files(spark, sf0001):
+    r = Q.scanned_readings(spark, sf0001)
+    tl = Q.target_lists(spark, sf0001)
+    out = f"{_fresh()}/out"
+    J.extract_cities(r, tl, "extract_first", out, 35_000_000_000, shards=2)
+    folders = {os.path.dirname(f) for f in _csv_files(out)}
+    assert folders
+    schema = ", ".join(f"`{c}` string" for c in r.columns) + ", target_ord int, node_id long"
+    for folder in folders:
+        files = _csv_files(folder)
+        assert 1 <= len(files) <= 2
+        back = read_job_csv(spark, files, schema).withColumn("_file", F.input_file_name())
+        spread = back.groupBy(S.VEHICLE).agg(F.count_distinct("_file").alias("f"))
+        assert spread.filter("f > 1").count() == 0
