@@ -251,6 +251,9 @@ def extract_cities(
             tagged.join(starts, "target_ord", "left"), F.col("_blk"), groups=["target_ord"],
             materialize=not bc,
         ).drop("_blk")
+        numbered = numbered.select(
+            *batch.columns, "target_ord", "target_city", "target_state", S.NODE_ID
+        )
         sinks.write_partitioned_csv(
             numbered.withColumn("batch", F.lit(batch_id)), output,
             ["target_city", "target_state", "batch"], S.VEHICLE, shards,
