@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from fleetline import schema as S
 from fleetline.functions.numbers import epoch_millis, hour_of_millis, lenient_int, present
 from fleetline.functions.text import fold_key
+from fleetline.operators.counting import write_counted
 from fleetline.operators.ids import number_rows
 from fleetline.operators.profile import coverage, int_stats, percent
 from fleetline.sources import sinks
@@ -210,8 +211,9 @@ def number_and_shard(
         keyed = batch.join(starts, S.SOURCE_FILE, "left")
         numbered = number_rows(keyed, F.col("_fstart"), groups=[S.SOURCE_FILE]).drop("_fstart")
         numbered = numbered.select(*batch.columns, S.NODE_ID)
-        sinks.write_sharded_csv(numbered, f"{output}/batch={batch_id}", shards, S.VEHICLE)
-        n = batch.count()
+        n = write_counted(
+            numbered, lambda d: sinks.write_sharded_csv(d, f"{output}/batch={batch_id}", shards, S.VEHICLE)
+        )
         spark.createDataFrame([(batch_id, n)], "batch long, rows long").write.mode("overwrite").parquet(
             f"{progress}/batch_id={batch_id}"
         )
@@ -296,10 +298,16 @@ def readings_per_hour(stream: DataFrame, checkpoint: str, output: str, allowance
         kept = timed.join(F.broadcast(limits), S.SOURCE_FILE, "left").filter(
             F.col("_limit").isNull() | (F.col("_t") >= F.col("_limit"))
         )
-        partial = kept.groupBy("city_key", "state_key", hour_of_millis(F.col("_t")).alias("hour")).agg(
-            F.count(F.lit(1)).alias("rows")
+        partial = kept.groupBy(
+            "city_key", "state_key", hour_of_millis(F.col("_t")).alias("hour"),
+            F.floor(F.col("_t") / F.lit(3_600_000)).alias("hour_id"),
+        ).agg(F.count(F.lit(1)).alias("rows")).withColumn("batch_id", F.lit(batch_id))
+        # Partials are laid out by hour, then batch: closing an hour reads only
+        # its own folders, and a replayed batch replaces only its own partials.
+        (
+            partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour_id", "batch_id").parquet(f"{output}/partials")
         )
-        partial.write.mode("overwrite").parquet(f"{output}/partials/batch_id={batch_id}")
         batch_max = files.agg(F.max("_fmax")).first()[0]
         new_max = max(v for v in (prior_max, batch_max) if v is not None) if (
             prior_max is not None or batch_max is not None) else None
@@ -310,7 +318,8 @@ def readings_per_hour(stream: DataFrame, checkpoint: str, output: str, allowance
             return
         old_mark = None if prior_max is None else prior_max - allowance
         new_mark = new_max - allowance
-        hour_end = F.unix_millis(F.col("hour")) + F.lit(3_600_000)
+        # Hours whose end passed the allowance mark in this batch.
+        hour_end = (F.col("hour_id").cast("long") + 1) * F.lit(3_600_000)
         closing = hour_end <= F.lit(new_mark)
         if old_mark is not None:
             closing = closing & (hour_end > F.lit(old_mark))
