@@ -4,9 +4,9 @@
 ``trip_records``, ``boundaries`` and ``target_lists``.  Queries whose job
 writes files put them under ``fleetline.session.output_root(spark)`` in a
 folder named after the query, replacing what an earlier run left there.
-Job parameters that the contracts of the jobs leave to the caller (a city, a
-boundary name, a list) are taken from the first entry of the matching
-target list, so every query runs on what the tables hold.
+Job parameters that a caller would pass (a city, a boundary name, a list) are
+taken from the first entry of the matching target list, so every query runs
+on what the tables hold.
 """
 
 from __future__ import annotations
