@@ -43,6 +43,21 @@ def number_rows(
     block start).  An existing ``id_col`` is replaced in place.  Which row gets
     which id follows scan order and is otherwise open.
     """
+    return number_rows_counted(df, start, id_col, groups, materialize)[0]
+
+
+def number_rows_counted(
+    df: DataFrame,
+    start: int | Column,
+    id_col: str = "node_id",
+    groups: Sequence[str] = (),
+    materialize: bool = False,
+) -> tuple[DataFrame, int]:
+    """``number_rows`` plus the number of rows numbered.
+
+    The count comes from the checkpointed per-partition counts, so it is exact
+    even when tasks are retried (unlike counters updated inside tasks).
+    """
     groups = list(groups)
     base = df
     if materialize:
@@ -69,21 +84,23 @@ def number_rows(
     w = Window.partitionBy(*groups).orderBy("_id_p") if groups else Window.orderBy("_id_p")
     offsets = counts.select(
         *keys,
+        "_id_n",
         (
             F.col("_id_start_g")
             + F.coalesce(F.sum("_id_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
             - F.col("_id_first_pos")
         ).alias("_id_offset"),
     )
-    offsets = sized_broadcast(checkpoint_frame(offsets))
-    joined = tagged.join(offsets, keys, "left")
+    offsets = checkpoint_frame(offsets)
+    total = int(offsets.agg(F.coalesce(F.sum("_id_n"), F.lit(0))).first()[0])
+    joined = tagged.join(sized_broadcast(offsets.drop("_id_n")), keys, "left")
     new_id = (F.col("_id_offset") + F.col("_id_pos")).cast("long")
     out_cols = [c for c in df.columns]
     if id_col in out_cols:
         select = [new_id.alias(id_col) if c == id_col else F.col(c) for c in out_cols]
     else:
         select = [F.col(c) for c in out_cols] + [new_id.alias(id_col)]
-    return joined.select(*select)
+    return joined.select(*select), total
 
 
 def number_rows_ordered(

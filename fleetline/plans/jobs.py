@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.functions.text import city_state_match
 from fleetline.operators import containment as C
-from fleetline.operators.counting import write_counted
-from fleetline.operators.ids import allocate_blocks, number_rows
+from fleetline.operators.ids import allocate_blocks, number_rows, number_rows_counted
 from fleetline.session import materialize as checkpoint_frame
 from fleetline.operators.matching import match_targets
 from fleetline.sources import sinks
@@ -57,10 +56,9 @@ def number_and_shard(
     Returns the numbered frame and the row count.  ``materialize`` must be set
     when ``readings`` comes out of a shuffle (see ``operators.ids``).
     """
-    numbered = number_rows(readings, start, materialize=materialize)
-    if output is None:
-        return JobResult(numbered)
-    n = write_counted(numbered, lambda d: sinks.write_sharded_csv(d, output, shards, S.VEHICLE))
+    numbered, n = number_rows_counted(readings, start, materialize=materialize)
+    if output is not None:
+        sinks.write_sharded_csv(numbered, output, shards, S.VEHICLE)
     return JobResult(numbered, n)
 
 
@@ -70,10 +68,9 @@ def extract_city(
 ) -> JobResult:
     """Keep one city and state by suffix match, number from ``start``, shard, write."""
     kept = readings.filter(city_state_match(S.CITY, S.STATE, F.lit(city), F.lit(state)))
-    numbered = number_rows(kept, start, materialize=materialize)
-    if output is None:
-        return JobResult(numbered)
-    n = write_counted(numbered, lambda d: sinks.write_sharded_csv(d, output, shards, S.VEHICLE))
+    numbered, n = number_rows_counted(kept, start, materialize=materialize)
+    if output is not None:
+        sinks.write_sharded_csv(numbered, output, shards, S.VEHICLE)
     return JobResult(numbered, n)
 
 
@@ -126,10 +123,9 @@ def validate_city(
 ) -> JobResult:
     """Keep readings inside a named boundary, number, shard, write; value = share kept."""
     kept = points_in_boundary(readings, catalog, name)
-    numbered = number_rows(kept, start, materialize=materialize)
-    if output is None:
-        return JobResult(numbered)
-    k = write_counted(numbered, lambda d: sinks.write_sharded_csv(d, output, shards, S.VEHICLE))
+    numbered, k = number_rows_counted(kept, start, materialize=materialize)
+    if output is not None:
+        sinks.write_sharded_csv(numbered, output, shards, S.VEHICLE)
     total = readings.count()
     return JobResult(numbered, (k / total) if total else None, {"kept": k, "total": total})
 

@@ -26,8 +26,7 @@ from pyspark.errors import AnalysisException
 from fleetline import schema as S
 from fleetline.functions.numbers import epoch_millis, hour_of_millis, lenient_int, present
 from fleetline.functions.text import fold_key
-from fleetline.operators.counting import write_counted
-from fleetline.operators.ids import number_rows
+from fleetline.operators.ids import number_rows, number_rows_counted
 from fleetline.operators.profile import coverage, int_stats, percent
 from fleetline.sources import sinks
 
@@ -209,11 +208,9 @@ def number_and_shard(
         offset = start + int(done.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
         starts = F.broadcast(_file_starts(batch, offset).select(S.SOURCE_FILE, "_fstart"))
         keyed = batch.join(starts, S.SOURCE_FILE, "left")
-        numbered = number_rows(keyed, F.col("_fstart"), groups=[S.SOURCE_FILE]).drop("_fstart")
+        numbered, n = number_rows_counted(keyed, F.col("_fstart"), groups=[S.SOURCE_FILE])
         numbered = numbered.select(*batch.columns, S.NODE_ID)
-        n = write_counted(
-            numbered, lambda d: sinks.write_sharded_csv(d, f"{output}/batch={batch_id}", shards, S.VEHICLE)
-        )
+        sinks.write_sharded_csv(numbered, f"{output}/batch={batch_id}", shards, S.VEHICLE)
         spark.createDataFrame([(batch_id, n)], "batch long, rows long").write.mode("overwrite").parquet(
             f"{progress}/batch_id={batch_id}"
         )
