@@ -27,7 +27,7 @@ from fleetline import schema as S
 from fleetline.functions import geo
 from fleetline.functions.numbers import java_double
 from fleetline.session import materialize, sized_broadcast
-from fleetline.sources.boundaries import boundary_edges, parse_catalog
+from fleetline.sources.boundaries import boundary_edges
 
 BANDS_PER_DEGREE = 64
 CELLS_PER_DEGREE = 4

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline import schema as S
-from fleetline.functions.numbers import java_double
 from fleetline.functions.text import ends_with_ci, java_strip
 from fleetline.operators import containment as C
 from fleetline.operators.matching import match_targets

@@ -12,7 +12,6 @@ on what the tables hold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetline import schema as S
 from fleetline.plans import jobs as J

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetline import schema as S
 from fleetline.functions.numbers import (
-    EPOCH_MS_MAX, EPOCH_MS_MIN, digits_long, epoch_millis, epoch_time, finite_double, hour_of_millis, java_double,
+    EPOCH_MS_MAX, EPOCH_MS_MIN, digits_long, epoch_millis, finite_double, hour_of_millis, java_double,
     java_trim, lenient_int, present,
 )
 from fleetline.functions.text import fold_key, java_strip

@@ -27,7 +27,7 @@ from fleetline import schema as S
 from fleetline.functions.numbers import epoch_millis, hour_of_millis, lenient_int, present
 from fleetline.functions.text import fold_key
 from fleetline.operators.ids import number_rows, number_rows_counted
-from fleetline.operators.profile import coverage, int_stats, percent
+from fleetline.operators.profile import int_stats, percent
 from fleetline.sources import sinks
 
 DEFAULT_FILES_PER_BATCH = 64

@@ -2,8 +2,6 @@
 
 import itertools
 
-from pyspark.sql import functions as F
-
 from fleetline import schema as S
 from fleetline.plans import jobs as J
 from fleetline.plans.boundary_reports import match_boundaries
