@@ -10,6 +10,7 @@ from fleetline.functions.text import ends_with_ci, java_strip
 from fleetline.operators import containment as C
 from fleetline.operators.matching import match_targets
 from fleetline.operators.profile import share
+from fleetline.session import sized_broadcast
 from fleetline.sources import sinks
 from fleetline.sources.targets import parse_city_specs, target_list
 
@@ -99,7 +100,7 @@ def unmatched_targets(readings: DataFrame, catalog: DataFrame, target_lists: Dat
     usable = C.usable_names(catalog).select(F.col(S.BOUNDARY_NAME).alias("_u"))
     out = (
         targets.join(counts, "_tid", "left")
-        .join(F.broadcast(usable), F.col("city") == F.col("_u"), "left")
+        .join(sized_broadcast(usable), F.col("city") == F.col("_u"), "left")
         .select(
             S.LIST_NAME, S.LIST_ORD,
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

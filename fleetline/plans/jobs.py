@@ -18,8 +18,9 @@ from fleetline import schema as S
 from fleetline.functions.text import city_state_match
 from fleetline.operators import containment as C
 from fleetline.operators.ids import allocate_blocks, number_rows, number_rows_counted
-from fleetline.session import materialize as checkpoint_frame
 from fleetline.operators.matching import match_targets
+from fleetline.session import materialize as checkpoint_frame
+from fleetline.session import sized_broadcast
 from fleetline.sources import sinks
 from fleetline.sources.boundaries import parse_catalog
 from fleetline.sources.targets import target_list
@@ -156,7 +157,9 @@ def number_targets(
     materialize: bool = False,
 ) -> DataFrame:
     """Number matched rows per target from the target's block start."""
-    starts = F.broadcast(blocks.select(F.col(S.LIST_ORD).alias("target_ord"), F.col(start_col).alias("_blk")))
+    starts = sized_broadcast(
+        blocks.select(F.col(S.LIST_ORD).alias("target_ord"), F.col(start_col).alias("_blk"))
+    )
     with_start = tagged.join(starts, "target_ord", "left")
     numbered = number_rows(
         with_start, F.col("_blk"), groups=["target_ord"],
@@ -218,7 +221,7 @@ def validate_cities(
     )
     report = (
         targets.join(summary, S.LIST_ORD, "left")
-        .join(F.broadcast(usable), F.col("city") == F.col("_u"), "left")
+        .join(sized_broadcast(usable), F.col("city") == F.col("_u"), "left")
         .select(
             F.col(S.LIST_ORD).cast("int").alias(S.LIST_ORD),
             "city",
@@ -263,7 +266,7 @@ def extract_and_validate_cities(
     report = (
         targets.join(blocks, S.LIST_ORD, "left")
         .join(summary, S.LIST_ORD, "left")
-        .join(F.broadcast(usable), F.col("city") == F.col("_u"), "left")
+        .join(sized_broadcast(usable), F.col("city") == F.col("_u"), "left")
         .select(
             F.col(S.LIST_ORD).cast("int").alias(S.LIST_ORD),
             "city",

@@ -13,7 +13,7 @@ from fleetline.functions.numbers import java_double, lenient_int, present
 from fleetline.functions.text import fold_key
 from fleetline.operators.graph import connected_components
 from fleetline.operators.profile import distinct_with_null
-from fleetline.session import BROADCAST_MAX_ROWS, materialize
+from fleetline.session import materialize, sized_broadcast
 
 
 def usable_points(df: DataFrame) -> DataFrame:
@@ -30,8 +30,7 @@ def _cell(v: Column, size: float) -> Column:
 
 
 def _join_small(df: DataFrame, side: DataFrame, on, how: str = "left") -> DataFrame:
-    side = F.broadcast(side) if side.count() <= BROADCAST_MAX_ROWS else side
-    return df.join(side, on, how)
+    return df.join(sized_broadcast(side), on, how)
 
 
 # --- city inference -----------------------------------------------------------------

@@ -28,6 +28,7 @@ from fleetline.functions.numbers import epoch_millis, hour_of_millis, lenient_in
 from fleetline.functions.text import fold_key
 from fleetline.operators.ids import number_rows, number_rows_counted
 from fleetline.operators.profile import int_stats, percent
+from fleetline.session import sized_broadcast
 from fleetline.sources import sinks
 
 DEFAULT_FILES_PER_BATCH = 64
@@ -206,7 +207,7 @@ def number_and_shard(
         spark = batch.sparkSession
         done = _read_progress(spark, progress, "batch long, rows long", batch_id)
         offset = start + int(done.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
-        starts = F.broadcast(_file_starts(batch, offset).select(S.SOURCE_FILE, "_fstart"))
+        starts = sized_broadcast(_file_starts(batch, offset).select(S.SOURCE_FILE, "_fstart"))
         keyed = batch.join(starts, S.SOURCE_FILE, "left")
         numbered, n = number_rows_counted(keyed, F.col("_fstart"), groups=[S.SOURCE_FILE])
         numbered = numbered.select(*batch.columns, S.NODE_ID)
@@ -245,7 +246,7 @@ def extract_cities(
             (F.lit(start).cast("long") + (F.col("target_ord").cast("long") - 1) * F.lit(id_room).cast("long")
              + F.coalesce("_done", F.lit(0))).cast("long").alias("_blk"),
         )
-        starts = F.broadcast(per_target.select("target_ord", "_blk"))
+        starts = sized_broadcast(per_target.select("target_ord", "_blk"))
         numbered = number_rows(
             tagged.join(starts, "target_ord", "left"), F.col("_blk"), groups=["target_ord"],
             materialize=not bc,
@@ -292,7 +293,7 @@ def readings_per_hour(stream: DataFrame, checkpoint: str, output: str, allowance
         if prior_max is not None:
             earlier = F.greatest(earlier, F.lit(prior_max))
         limits = files.select(S.SOURCE_FILE, (earlier - F.lit(allowance)).alias("_limit"))
-        kept = timed.join(F.broadcast(limits), S.SOURCE_FILE, "left").filter(
+        kept = timed.join(sized_broadcast(limits), S.SOURCE_FILE, "left").filter(
             F.col("_limit").isNull() | (F.col("_t") >= F.col("_limit"))
         )
         partial = kept.groupBy(
