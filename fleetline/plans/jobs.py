@@ -181,7 +181,7 @@ def extract_cities(
         tagged = checkpoint_frame(tagged)
     blocks = blocks_from_tagged(tagged, targets, start, gap)
     numbered = number_targets(tagged, blocks, True)
-    cols = list(readings.columns) + ["target_ord", "target_city", "target_state", S.NODE_ID]
+    cols = [c for c in readings.columns if c != S.NODE_ID] + ["target_ord", "target_city", "target_state", S.NODE_ID]
     numbered = numbered.select(*cols)
     if output is not None:
         expected = targets.select(
@@ -236,7 +236,7 @@ def validate_cities(
         kept.withColumn("_blk", F.lit(start).cast("long")), F.col("_blk"),
         groups=["target_ord"], materialize=materialize or not bc,
     ).drop("_blk")
-    cols = list(readings.columns) + ["target_ord", "target_city", "target_state", S.NODE_ID]
+    cols = [c for c in readings.columns if c != S.NODE_ID] + ["target_ord", "target_city", "target_state", S.NODE_ID]
     numbered = numbered.select(*cols)
     if output is not None:
         expected = targets.select(F.col("city").alias("target_city"))

@@ -210,7 +210,7 @@ def number_and_shard(
         starts = sized_broadcast(_file_starts(batch, offset).select(S.SOURCE_FILE, "_fstart"))
         keyed = batch.join(starts, S.SOURCE_FILE, "left")
         numbered, n = number_rows_counted(keyed, F.col("_fstart"), groups=[S.SOURCE_FILE])
-        numbered = numbered.select(*batch.columns, S.NODE_ID)
+        numbered = numbered.select(*[c for c in batch.columns if c != S.NODE_ID], S.NODE_ID)
         sinks.write_sharded_csv(numbered, f"{output}/batch={batch_id}", shards, S.VEHICLE)
         spark.createDataFrame([(batch_id, n)], "batch long, rows long").write.mode("overwrite").parquet(
             f"{progress}/batch_id={batch_id}"
@@ -252,7 +252,8 @@ def extract_cities(
             materialize=not bc,
         ).drop("_blk")
         numbered = numbered.select(
-            *batch.columns, "target_ord", "target_city", "target_state", S.NODE_ID
+            *[c for c in batch.columns if c != S.NODE_ID],
+            "target_ord", "target_city", "target_state", S.NODE_ID,
         )
         sinks.write_partitioned_csv(
             numbered.withColumn("batch", F.lit(batch_id)), output,

@@ -153,3 +153,16 @@ def test_target_folders_hold_at_most_shards_files(spark, sf0001):
         back = read_job_csv(spark, files, schema).withColumn("_file", F.input_file_name())
         spread = back.groupBy(S.VEHICLE).agg(F.count_distinct("_file").alias("f"))
         assert spread.filter("f > 1").count() == 0
+
+
+def test_validation_accepts_numbered_input(spark, sf0001):
+    r = Q.scanned_readings(spark, sf0001)
+    numbered = J.number_and_shard(r, None, 7).frame
+    cat = Q.catalog(spark, sf0001)
+    tl = Q.target_lists(spark, sf0001)
+    plain = J.validate_cities(r, cat, tl, "validate_high", None).frame
+    again = J.validate_cities(numbered, cat, tl, "validate_high", None)
+    assert sorted(map(tuple, again.frame.collect())) == sorted(map(tuple, plain.collect()))
+    rows = again.extra["rows"]
+    assert rows.columns.count(S.NODE_ID) == 1
+    assert rows.filter(F.col(S.NODE_ID) < 35_000_000_000).count() == 0
