@@ -223,6 +223,12 @@ ORACLE_SQL: dict[str, str] = {
         f"FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t FROM readings) "
         f"WHERE t IS NOT NULL GROUP BY 1, 2, 3"
     ),
+    "readings_per_provider_hour": (
+        f"SELECT metadata__provider__name, make_timestamp((t // 3600000) * 3600000000) AS hour, "
+        f"count(*)::BIGINT AS rows, {_distinct_null('vehicle__identification__id')} AS vehicles "
+        f"FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t FROM readings) "
+        f"WHERE t IS NOT NULL GROUP BY 1, 2"
+    ),
     "late_readings": (
         f"SELECT * EXCLUDE (t) FROM (SELECT *, {_epoch_ms('metadata__time__epoch')} AS t, "
         r"strptime(regexp_extract(source_file, '(\d{8}T\d{2})', 1), '%Y%m%dT%H') AS delivery_hour, "

@@ -257,6 +257,10 @@ def readings_per_hour(spark, data_dir):
     return R.readings_per_hour(readings(spark, data_dir))
 
 
+def readings_per_provider_hour(spark, data_dir):
+    return R.readings_per_provider_hour(readings(spark, data_dir))
+
+
 def late_readings(spark, data_dir):
     return R.late_readings(readings(spark, data_dir), 60)
 

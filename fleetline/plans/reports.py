@@ -232,6 +232,18 @@ def readings_per_hour(readings: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"), distinct_with_null(S.VEHICLE).alias("vehicles"))
 
 
+def readings_per_provider_hour(readings: DataFrame) -> DataFrame:
+    """Rows and distinct vehicles per raw provider and UTC reading hour.
+
+    A provider whose hours thin out or stop while others continue points at a
+    delivery gap on its side.  Rows without a valid reading time are left out.
+    """
+    t = epoch_millis(S.EPOCH)
+    return readings.filter(t.isNotNull()).groupBy(
+        S.PROVIDER, hour_of_millis(t).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("rows"), distinct_with_null(S.VEHICLE).alias("vehicles"))
+
+
 def late_readings(readings: DataFrame, threshold_minutes: float = 60) -> DataFrame:
     from fleetline.functions.numbers import delivery_hour
 
