@@ -166,3 +166,17 @@ def test_validation_accepts_numbered_input(spark, sf0001):
     rows = again.extra["rows"]
     assert rows.columns.count(S.NODE_ID) == 1
     assert rows.filter(F.col(S.NODE_ID) < 35_000_000_000).count() == 0
+
+
+def test_validate_cities_equals_loop_of_validate_city(spark, sf0001):
+    from fleetline.functions.text import city_state_match
+
+    r = Q.scanned_readings(spark, sf0001)
+    cat = Q.catalog(spark, sf0001)
+    tl = Q.target_lists(spark, sf0001)
+    report = {row.ord: row for row in J.validate_cities(r, cat, tl, "validate_high", None).frame.collect()}
+    for t in target_list(tl, "validate_high").collect():
+        city_rows = r.filter(city_state_match(S.CITY, S.STATE, F.lit(t.city), F.lit("")))
+        one = J.validate_city(city_rows, cat, t.city, f"{_fresh()}/out")
+        assert report[t.ord].input_rows == one.extra["total"]
+        assert report[t.ord].kept_rows == one.extra["kept"]
