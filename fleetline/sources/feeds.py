@@ -30,7 +30,11 @@ def _format_of(path: str | Sequence[str], fmt: str | None) -> str:
 
 
 def read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read header CSV files as strings, failing when their headers differ."""
+    """Read header CSV files as strings, failing when their headers differ.
+
+    Ragged lines are kept: missing trailing fields read as null and extra
+    fields are cut, as a default CSV read does.
+    """
     paths = [path] if isinstance(path, str) else list(path)
     probe = spark.read.option("header", True).option("inferSchema", False).csv(paths)
     names = probe.columns
@@ -41,7 +45,6 @@ def read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
         spark.read.schema(string_schema)
         .option("header", True)
         .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
         .csv(paths)
     )
 
