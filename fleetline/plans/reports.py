@@ -19,6 +19,7 @@ from fleetline.operators.profile import (
     coverage, coverage_by, distinct_with_null, double_stats, int_stats, share,
 )
 from fleetline.operators.shards import shard_of
+from fleetline.session import materialize
 
 
 # --- feed-wide profiles -------------------------------------------------------
@@ -397,9 +398,12 @@ def trip_segments(readings: DataFrame, gap_minutes: float = 10) -> DataFrame:
         .withColumn("_b", F.floor(F.col("_t") / HOUR_MS))
     )
     wb = Window.partitionBy(S.VEHICLE, "_b").orderBy("_t")
-    inner = points.withColumn(
+    # Both the bucket summary and the final numbering read these rows: a
+    # checkpoint keeps the sort by (vehicle, hour) from running twice.  The
+    # frame holds only (vehicle, time, rows), a small slice of the feed.
+    inner = materialize(points.withColumn(
         "_new_in", F.when(F.col("_t") - F.lag("_t").over(wb) > gap_ms, 1).otherwise(0)
-    ).withColumn("_seg_in", F.sum("_new_in").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    ).withColumn("_seg_in", F.sum("_new_in").over(wb.rowsBetween(Window.unboundedPreceding, 0))))
     buckets = inner.groupBy(S.VEHICLE, "_b").agg(
         F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"), F.max("_seg_in").alias("_bstarts")
     )
