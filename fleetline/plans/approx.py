@@ -1,8 +1,10 @@
 """Approximate profiles: fixed-size sketches merged across tasks in one pass.
 
 Exact distinct counts need every distinct value shuffled; these reports keep
-a HyperLogLog++ or quantile sketch per task instead, whose size does not grow
-with the data, and merge the sketches.
+a HyperLogLog or quantile sketch per task instead, whose size does not grow
+with the data, and merge the sketches.  The HLL sketches are the
+DataSketches ones built into Spark, which can also be stored and merged
+later (``hll_sketch_agg`` / ``hll_union_agg``).
 """
 
 from __future__ import annotations
@@ -13,19 +15,20 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.functions.numbers import lenient_int, present
 
-# Relative standard deviation of the distinct-count sketches: the feed-wide
-# count affords a finer sketch than one kept per city.
-DISTINCT_RSD = 0.005
-PER_GROUP_RSD = 0.01
+# HyperLogLog sketch sizes (log2 of the register count).  Relative standard
+# error is about 0.8 / sqrt(2**lg_k): 0.3% for the feed-wide count and 0.6%
+# per city; small groups stay in the sketch's exact list mode.
+FEED_LG_K = 16
+GROUP_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def _distinct_estimate(c: str, rsd: float = DISTINCT_RSD):
+def _distinct_estimate(c: str, lg_k: int = FEED_LG_K):
+    """Distinct values of ``c`` (null counted as one) from a mergeable HLL sketch."""
     v = F.col(c)
-    return (
-        F.approx_count_distinct(v, rsd) + F.max(F.when(v.isNull(), 1).otherwise(0))
-    ).cast("double")
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0))
+    return (estimate + F.max(F.when(v.isNull(), 1).otherwise(0))).cast("double")
 
 
 def approx_vehicle_count(readings: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def approx_vehicle_count(readings: DataFrame) -> DataFrame:
 def approx_vehicles_per_city(readings: DataFrame) -> DataFrame:
     return readings.groupBy(S.CITY).agg(
         F.count(F.lit(1)).alias("rows"),
-        _distinct_estimate(S.VEHICLE, PER_GROUP_RSD).alias("vehicles_estimate"),
+        _distinct_estimate(S.VEHICLE, GROUP_LG_K).alias("vehicles_estimate"),
     )
 
 
