@@ -52,7 +52,9 @@ def city_grid_model(training: DataFrame, levels=CITY_GRID_LEVELS) -> list[DataFr
         best = counts.groupBy(f"_y{i}", f"_x{i}").agg(
             F.max_by("_key", F.struct(F.col("_n"), F.lit(0) - F.hash("_key"), F.col("_key"))).alias(f"_c{i}")
         )
-        models.append(best)
+        # One row per occupied cell; checkpointed because the size check and
+        # the join both read it.
+        models.append(materialize(best))
     return models
 
 
@@ -78,7 +80,10 @@ def infer_missing_city(readings: DataFrame) -> DataFrame:
     last resort.
     """
     pts = usable_points(readings).withColumn("_key", fold_key(S.CITY))
-    training = pts.filter(F.col("_key").isNotNull() & (F.col("_key") != ""))
+    # Labelled points, three columns: every grid level is learned from them.
+    training = materialize(
+        pts.filter(F.col("_key").isNotNull() & (F.col("_key") != "")).select("_lat", "_lon", "_key")
+    )
     models = city_grid_model(training)
     overall = training.groupBy("_key").count().orderBy(F.col("count").desc(), "_key").limit(1).select("_key")
     fallback = overall.scalar()
@@ -89,7 +94,9 @@ def infer_missing_city(readings: DataFrame) -> DataFrame:
 def city_inference_accuracy(readings: DataFrame) -> DataFrame:
     """Share of labelled rows for which the rule returns their own city key."""
     pts = usable_points(readings).withColumn("_key", fold_key(S.CITY))
-    training = pts.filter(F.col("_key").isNotNull() & (F.col("_key") != ""))
+    training = materialize(
+        pts.filter(F.col("_key").isNotNull() & (F.col("_key") != "")).select("_lat", "_lon", "_key")
+    )
     pred = predict_city(training, city_grid_model(training))
     return pred.agg(
         F.count(F.lit(1)).alias("rows"),
