@@ -145,7 +145,8 @@ def location_clusters(
         other, (F.col("_nb.y") == F.col("_ny")) & (F.col("_nb.x") == F.col("_nx"))
     ).select(F.col("_cell").alias("src"), "dst")
     comps = connected_components(edges, dense.select(F.col("_cell").alias("node")))
-    member = pts.join(comps.withColumnRenamed("node", "_cell"), "_cell")
+    # Dense cells are few next to the readings: broadcast after a size check.
+    member = pts.join(sized_broadcast(comps.withColumnRenamed("node", "_cell")), "_cell")
     return member.groupBy(F.col("component").alias("cluster")).agg(
         F.count_distinct("_cell").cast("long").alias("cells"),
         F.count(F.lit(1)).alias("rows"),
