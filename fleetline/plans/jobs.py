@@ -112,7 +112,9 @@ def points_in_boundary(readings: DataFrame, catalog: DataFrame, name: str | None
         return readings
     if not lookup_boundary(catalog, name):
         return readings.limit(0)
-    index = C.build_index(catalog.filter(F.col(S.BOUNDARY_NAME) == name))
+    # The catalog's side tables are shared by all names; joining on the name
+    # picks this entry's box and bands.
+    index = C.build_index(catalog)
     pts = C.point_columns(readings.withColumn("_bn", F.lit(name)))
     tested = C.test_named(pts, "_bn", index)
     return tested.filter(F.col("_inside")).select(*readings.columns)
