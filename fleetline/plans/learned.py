@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetline import schema as S
 from fleetline.functions.numbers import java_double, lenient_int, present
-from fleetline.functions.text import fold_key
+from fleetline.functions.text import fold_key, java_strip
 from fleetline.operators.graph import connected_components
 from fleetline.operators.profile import distinct_with_null
 from fleetline.session import materialize, sized_broadcast
@@ -179,7 +179,7 @@ def battery_temperature_anomalies(readings: DataFrame, k: float = 6.0, min_sprea
     t = F.col(S.TEMPERATURE)
     vals = readings.filter(present(t)).withColumn("temperature", lenient_int(t)).filter(
         F.col("temperature").isNotNull()
-    ).withColumn("fuel_key", F.upper(F.trim(F.col(S.FUEL))))
+    ).withColumn("fuel_key", F.upper(java_strip(S.FUEL)))
     fleet = vals.groupBy("fuel_key").agg(
         F.percentile_approx("temperature", [0.001, 0.999], 10_000).alias("_fb")
     ).select("fuel_key", F.col("_fb")[0].alias("fleet_low"), F.col("_fb")[1].alias("fleet_high"))
