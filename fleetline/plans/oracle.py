@@ -305,4 +305,16 @@ ORACLE_SQL: dict[str, str] = {
         "manufacturer__hv_battery__capacity ASC NULLS FIRST, location__altitude__value ASC NULLS FIRST))::BIGINT AS node_id "
         "FROM readings"
     ),
+    "coordinate_quality": (
+        "WITH c AS (SELECT location__latitude__value AS la, location__longitude__value AS lo, "
+        f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x "
+        "FROM readings) "
+        "SELECT CASE "
+        "WHEN la IS NULL OR lo IS NULL "
+        "OR regexp_replace(la, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = '' "
+        "OR regexp_replace(lo, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = '' THEN 'missing' "
+        "WHEN y IS NULL OR x IS NULL THEN 'unparsable' "
+        "WHEN isnan(y) OR isnan(x) OR isinf(y) OR isinf(x) OR abs(y) > 90 OR abs(x) > 180 THEN 'out_of_range' "
+        "ELSE 'valid' END AS status, count(*)::BIGINT AS rows FROM c GROUP BY 1"
+    ),
 }

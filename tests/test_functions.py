@@ -65,3 +65,19 @@ def test_epoch_time_range(spark):
     got = _one(spark, ["1772632511853", " 1772632511853 ", "1772632511", "0", "", "abc", "4102444800000"], epoch_time)
     assert got[0] is not None and got[1] == got[0]
     assert got[2:] == [None] * 5
+
+
+def test_coordinate_status_classes(spark):
+    from fleetline import schema as S
+    from fleetline.plans.reports import coordinate_status
+
+    rows = [
+        (" 45.5 ", "-122.5", "valid"), ("1e1", "-1.2234E2", "valid"),
+        (None, "1", "missing"), ("  ", "1", "missing"), ("", "1", "missing"),
+        ("n/a", "1", "unparsable"), ("45,1", "1", "unparsable"), ("null", "1", "unparsable"),
+        ("NaN", "1", "out_of_range"), ("91", "1", "out_of_range"), ("45", "-180.5", "out_of_range"),
+        ("Infinity", "1", "out_of_range"),
+    ]
+    df = spark.createDataFrame(rows, f"{S.LAT} string, {S.LON} string, want string")
+    got = [(r.status, r.want) for r in coordinate_status(df).collect()]
+    assert all(a == b for a, b in got), got
