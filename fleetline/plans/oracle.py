@@ -146,6 +146,11 @@ def _matched(list_name: str) -> str:
 
 
 _TEMP = "vehicle__hv_battery__temperature"
+# 2-D WKT polygon body in RE2 syntax: rings of "x y" pairs in parentheses.
+_WKT_NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_WKT_PT = r"\s*" + _WKT_NUM + r"\s+" + _WKT_NUM + r"\s*"
+_WKT_RING = r"\s*\(" + _WKT_PT + "(," + _WKT_PT + r")*\)\s*"
+_WKT_POLY = r"\s*\(" + _WKT_RING + "(," + _WKT_RING + r")*\)\s*"
 _READ_COLS = ", ".join(READING_COLUMNS)
 
 ORACLE_SQL: dict[str, str] = {
@@ -317,4 +322,21 @@ ORACLE_SQL: dict[str, str] = {
         "WHEN isnan(y) OR isnan(x) OR isinf(y) OR isinf(x) OR abs(y) > 90 OR abs(x) > 180 THEN 'out_of_range' "
         "ELSE 'valid' END AS status, count(*)::BIGINT AS rows FROM c GROUP BY 1"
     ),
+    "load_boundaries": (
+        "WITH b AS (SELECT name, wkt, "
+        "CASE WHEN regexp_full_match(wkt, '(?i)\\s*POLYGON" + _WKT_POLY + "') THEN 'POLYGON' "
+        "WHEN regexp_full_match(wkt, '(?i)\\s*MULTIPOLYGON\\s*\\(" + _WKT_POLY + "(," + _WKT_POLY + ")*\\)\\s*') "
+        "THEN 'MULTIPOLYGON' END AS k, "
+        "regexp_extract_all(wkt, '\\(([^()]*)\\)', 1) AS rings, "
+        "regexp_extract_all(wkt, '\\(\\s*(\\([^()]*\\)(?:\\s*,\\s*\\([^()]*\\))*)\\s*\\)', 1) AS parts "
+        "FROM boundaries), "
+        "c AS (SELECT *, k IS NOT NULL AND len(parts) >= 1 AND (k = 'MULTIPOLYGON' OR len(parts) = 1) AND "
+        "list_bool_and(list_transform(rings, lambda r: len(string_split(r, ',')) >= 4 AND "
+        "list_transform(string_split(trim(string_split(r, ',')[1]), ' '), lambda v: v::DOUBLE) = "
+        "list_transform(string_split(trim(string_split(r, ',')[-1]), ' '), lambda v: v::DOUBLE))) AS ok FROM b) "
+        "SELECT name, coalesce(ok, false) AS valid, CASE WHEN ok THEN k END AS kind, "
+        "CASE WHEN ok THEN len(parts) END::INTEGER AS polygons, CASE WHEN ok THEN len(rings) END::INTEGER AS rings, "
+        "CASE WHEN ok THEN list_sum(list_transform(rings, lambda r: len(string_split(r, ',')))) END::INTEGER AS vertices "
+        "FROM c"
+    ),
 }
