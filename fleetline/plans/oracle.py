@@ -340,3 +340,19 @@ ORACLE_SQL: dict[str, str] = {
         "FROM c"
     ),
 }
+
+_PART_RE = r"\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*)\s*\)"
+_RING_RE = r"\(([^()]*)\)"
+ORACLE_SQL["boundary_edges"] = (
+    "WITH v AS (" + ORACLE_SQL["load_boundaries"] + "), "
+    "u AS (SELECT b.name, b.wkt FROM boundaries b JOIN v ON v.name = b.name AND v.valid), "
+    f"p AS (SELECT name, unnest(regexp_extract_all(wkt, '{_PART_RE}', 1)) AS part, "
+    f"generate_subscripts(regexp_extract_all(wkt, '{_PART_RE}', 1), 1) AS polygon FROM u), "
+    f"r AS (SELECT name, polygon, unnest(regexp_extract_all(part, '{_RING_RE}', 1)) AS ring_text, "
+    f"generate_subscripts(regexp_extract_all(part, '{_RING_RE}', 1), 1) AS ring FROM p), "
+    "q AS (SELECT name, polygon, ring, list_transform(string_split(ring_text, ','), "
+    r"lambda t: list_transform(regexp_split_to_array(trim(t), '\s+'), lambda c: c::DOUBLE)) AS pts FROM r), "
+    "e AS (SELECT name, polygon, ring, unnest(range(1, len(pts))) AS edge, pts FROM q) "
+    "SELECT name, polygon::INTEGER AS polygon, ring::INTEGER AS ring, edge::INTEGER AS edge, "
+    "pts[edge][1] AS x1, pts[edge][2] AS y1, pts[edge + 1][1] AS x2, pts[edge + 1][2] AS y2 FROM e"
+)
