@@ -356,3 +356,16 @@ ORACLE_SQL["boundary_edges"] = (
     "SELECT name, polygon::INTEGER AS polygon, ring::INTEGER AS ring, edge::INTEGER AS edge, "
     "pts[edge][1] AS x1, pts[edge][2] AS y1, pts[edge + 1][1] AS x2, pts[edge + 1][2] AS y2 FROM e"
 )
+
+ORACLE_SQL["unmatched_targets"] = (
+    "WITH v AS (" + ORACLE_SQL["load_boundaries"] + "), "
+    "t AS (SELECT s.list_name, s.ord, s.city, coalesce(s.state, '') AS state, l.spec FROM ("
+    + _spec_parts() + ") s JOIN target_lists l ON l.list_name = s.list_name AND l.ord = s.ord), "
+    "m AS (SELECT t.list_name, t.ord, count(r.location__city__name)::BIGINT AS rows FROM t LEFT JOIN readings r "
+    f"ON {_ends_ci(_strip('r.location__city__name'), 't.city')} "
+    f"AND {_ends_ci(_strip('r.location__state__name'), 't.state')} GROUP BY 1, 2) "
+    "SELECT t.list_name, t.ord, t.spec, m.rows, "
+    "EXISTS (SELECT 1 FROM v WHERE v.valid AND v.name = t.city) AS has_boundary "
+    "FROM t JOIN m USING (list_name, ord) "
+    "WHERE m.rows = 0 OR NOT EXISTS (SELECT 1 FROM v WHERE v.valid AND v.name = t.city)"
+)
