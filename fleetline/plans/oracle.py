@@ -369,3 +369,37 @@ ORACLE_SQL["unmatched_targets"] = (
     "FROM t JOIN m USING (list_name, ord) "
     "WHERE m.rows = 0 OR NOT EXISTS (SELECT 1 FROM v WHERE v.valid AND v.name = t.city)"
 )
+
+
+def _containment(name_expr: str) -> str:
+    """Readings numbered by rid, with has_boundary and inside for the entry named by name_expr."""
+    cross = "((e.x2 - e.x1) * (r.y - e.y1) - (e.y2 - e.y1) * (r.x - e.x1))"
+    return (
+        "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
+        "names AS (SELECT DISTINCT name FROM e), "
+        "r AS (SELECT *, row_number() OVER () AS rid, "
+        f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x, "
+        f"{name_expr} AS bname FROM readings), "
+        "h AS (SELECT r.rid, "
+        f"sum(CASE WHEN (e.y1 <= r.y AND r.y < e.y2 AND {cross} > 0) OR (e.y2 <= r.y AND r.y < e.y1 AND {cross} < 0) "
+        "THEN 1 ELSE 0 END) AS crossings, "
+        f"bool_or({cross} = 0 AND r.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+        "AND r.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge "
+        "FROM r JOIN e ON e.name = r.bname WHERE isfinite(r.x) AND isfinite(r.y) GROUP BY r.rid) "
+        "SELECT r.*, coalesce(r.bname IN (SELECT name FROM names), false) AS has_b, "
+        "coalesce(h.crossings % 2 = 1 AND NOT h.on_edge, false) AS ins "
+        "FROM r LEFT JOIN h USING (rid)"
+    )
+
+
+ORACLE_SQL["match_boundaries"] = (
+    f"SELECT {_READ_COLS}, source_file, has_b AS has_boundary, CASE WHEN has_b THEN ins END AS inside "
+    f"FROM ({_containment(_strip('location__city__name'))})"
+)
+_FIRST_VALIDATION = (
+    "(SELECT " + _strip("spec") + " FROM target_lists WHERE list_name = 'validate_high' ORDER BY ord LIMIT 1)"
+)
+ORACLE_SQL["points_in_boundary"] = (
+    f"SELECT {_READ_COLS}, source_file FROM ({_containment(_FIRST_VALIDATION)}) WHERE ins"
+)
+
