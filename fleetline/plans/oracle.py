@@ -403,3 +403,39 @@ ORACLE_SQL["points_in_boundary"] = (
     f"SELECT {_READ_COLS}, source_file FROM ({_containment(_FIRST_VALIDATION)}) WHERE ins"
 )
 
+
+def _inside_any() -> str:
+    """(rid, name) for every reading strictly inside every usable entry, plus the reading's city."""
+    cross = "((e.x2 - e.x1) * (r.y - e.y1) - (e.y2 - e.y1) * (r.x - e.x1))"
+    return (
+        "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
+        "bb AS (SELECT name, min(least(x1, x2)) AS xmin, max(greatest(x1, x2)) AS xmax, "
+        "min(least(y1, y2)) AS ymin, max(greatest(y1, y2)) AS ymax FROM e GROUP BY name), "
+        "r AS (SELECT row_number() OVER () AS rid, location__city__name AS city, "
+        f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x "
+        "FROM readings), "
+        "c AS (SELECT r.rid, bb.name FROM r JOIN bb ON isfinite(r.x) AND isfinite(r.y) "
+        "AND r.x > bb.xmin AND r.x < bb.xmax AND r.y > bb.ymin AND r.y < bb.ymax), "
+        "h AS (SELECT c.rid, c.name, any_value(r.city) AS city, "
+        f"sum(CASE WHEN (e.y1 <= r.y AND r.y < e.y2 AND {cross} > 0) OR (e.y2 <= r.y AND r.y < e.y1 AND {cross} < 0) "
+        "THEN 1 ELSE 0 END) AS crossings, "
+        f"bool_or({cross} = 0 AND r.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+        "AND r.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge "
+        "FROM c JOIN r USING (rid) JOIN e ON e.name = c.name GROUP BY c.rid, c.name) "
+        "SELECT bb.name, h.rid, h.city FROM bb LEFT JOIN h ON h.name = bb.name "
+        "AND h.crossings % 2 = 1 AND NOT h.on_edge"
+    )
+
+
+ORACLE_SQL["boundary_retention"] = (
+    "SELECT name, count(rid)::BIGINT AS inside_rows, (SELECT count(*) FROM readings)::BIGINT AS total_rows, "
+    "count(rid) / nullif((SELECT count(*) FROM readings), 0)::DOUBLE AS ratio "
+    f"FROM ({_inside_any()}) GROUP BY name"
+)
+ORACLE_SQL["boundary_city_crosscheck"] = (
+    "SELECT name, count(rid)::BIGINT AS inside_rows, "
+    f"count(rid) FILTER (WHERE {_strip('city')} IS NULL OR NOT suffix(lower({_strip('city')}), lower(name)))::BIGINT "
+    "AS mismatched_rows "
+    f"FROM ({_inside_any()}) GROUP BY name"
+)
+
