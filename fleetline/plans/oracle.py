@@ -467,3 +467,31 @@ def _validation_report(list_name: str) -> str:
 
 ORACLE_SQL["validate_cities"] = _validation_report("validate_high")
 
+
+def _rejects(list_name: str) -> str:
+    cross = "((e.x2 - e.x1) * (m.y - e.y1) - (e.y2 - e.y1) * (m.x - e.x1))"
+    return (
+        "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
+        "names AS (SELECT DISTINCT name FROM e), "
+        f"t AS (SELECT ord, city FROM ({_spec_parts()}) WHERE list_name = '{list_name}'), "
+        "r AS (SELECT *, row_number() OVER () AS rid, "
+        f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x "
+        "FROM readings), "
+        "m AS (SELECT t.ord AS list_ord, t.city, r.* FROM t JOIN r ON "
+        f"{_ends_ci(_strip('r.location__city__name'), 't.city')} AND r.location__state__name IS NOT NULL), "
+        "h AS (SELECT m.list_ord, m.rid, "
+        f"sum(CASE WHEN (e.y1 <= m.y AND m.y < e.y2 AND {cross} > 0) OR (e.y2 <= m.y AND m.y < e.y1 AND {cross} < 0) "
+        "THEN 1 ELSE 0 END) % 2 = 1 "
+        f"AND NOT bool_or({cross} = 0 AND m.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+        "AND m.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS kept "
+        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.list_ord, m.rid), "
+        "z AS (SELECT m.*, CASE WHEN m.city NOT IN (SELECT name FROM names) THEN 'no_boundary' "
+        "WHEN m.x IS NULL OR m.y IS NULL THEN 'bad_coordinates' "
+        "WHEN NOT coalesce(h.kept, false) THEN 'outside' END AS reason "
+        "FROM m LEFT JOIN h ON h.list_ord = m.list_ord AND h.rid = m.rid) "
+        f"SELECT {_READ_COLS}, source_file, list_ord::INTEGER AS list_ord, city, reason FROM z WHERE reason IS NOT NULL"
+    )
+
+
+ORACLE_SQL["boundary_rejects"] = _rejects("validate_high")
+
