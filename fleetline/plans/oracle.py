@@ -495,3 +495,35 @@ def _rejects(list_name: str) -> str:
 
 ORACLE_SQL["boundary_rejects"] = _rejects("validate_high")
 
+
+def _extract_validate_report(list_name: str, start: int) -> str:
+    cross = "((e.x2 - e.x1) * (m.y - e.y1) - (e.y2 - e.y1) * (m.x - e.x1))"
+    return (
+        "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
+        "names AS (SELECT DISTINCT name FROM e), "
+        f"t AS (SELECT ord, city, state FROM ({_spec_parts()}) WHERE list_name = '{list_name}'), "
+        "r AS (SELECT row_number() OVER () AS rid, location__city__name AS c, location__state__name AS s, "
+        f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x "
+        "FROM readings), "
+        f"m AS (SELECT t.ord, t.city, r.* FROM t JOIN r ON {_ends_ci(_strip('r.c'), 't.city')} "
+        f"AND {_ends_ci(_strip('r.s'), 't.state')}), "
+        "h AS (SELECT m.ord, m.rid, "
+        f"sum(CASE WHEN (e.y1 <= m.y AND m.y < e.y2 AND {cross} > 0) OR (e.y2 <= m.y AND m.y < e.y1 AND {cross} < 0) "
+        "THEN 1 ELSE 0 END) % 2 = 1 "
+        f"AND NOT bool_or({cross} = 0 AND m.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+        "AND m.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS kept "
+        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.ord, m.rid), "
+        "agg AS (SELECT t.ord, t.city, t.state, count(m.rid)::BIGINT AS extracted, "
+        "count(h.rid) FILTER (WHERE h.kept)::BIGINT AS kept "
+        "FROM t LEFT JOIN m ON m.ord = t.ord LEFT JOIN h ON h.ord = m.ord AND h.rid = m.rid "
+        "GROUP BY t.ord, t.city, t.state) "
+        "SELECT ord::INTEGER AS ord, city, state, extracted, "
+        f"({start} + coalesce(sum(extracted + 10) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT "
+        "AS first_id, city IN (SELECT name FROM names) AS has_boundary, kept, "
+        "CASE WHEN extracted > 0 THEN floor((kept * 20000 + extracted) / (2 * extracted)) / 100.0 END AS kept_percent "
+        "FROM agg"
+    )
+
+
+ORACLE_SQL["extract_and_validate_cities"] = _extract_validate_report("extract_first", 35_000_000_000)
+
