@@ -8,7 +8,10 @@ tests get.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,3 +86,20 @@ def spread_scan(df: DataFrame) -> tuple[DataFrame, bool]:
     # Hashing the scan position places rows without the local sort that a
     # round-robin repartition does to stay repeatable.
     return df.repartition(want, F.monotonically_increasing_id()), True
+
+
+_SHARED_WITH: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId in _SHARED_WITH:
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="fleetline-")) / f"{package.name}_package.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHARED_WITH.add(context.applicationId)
