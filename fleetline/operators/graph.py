@@ -1,68 +1,67 @@
-"""Connected components of an edge table, by label propagation with shortcuts.
+"""Connected components of an edge table by random contraction.
 
-Every node starts with its own id as label.  Each round:
+Each step every node picks, among itself and its neighbours, the node with the
+smallest value of a hash that changes from step to step.  The picked nodes stand
+for those that chose them, and edges are redrawn between picked nodes.  A step
+leaves a constant share of the nodes at most (in expectation), whatever the shape
+of the graph, so the number of steps grows with the logarithm of its size and
+all steps together cost little more than the first.  A long chain is no
+special case, and there is no limit on steps.  At the end the choices are followed back.
 
-1. hook - a node takes the smallest label among itself and its neighbours
-   (one join of edges with labels and a min aggregation, partially
-   aggregated before the shuffle);
-2. shortcut - a node takes its label's label (pointer jumping), which halves
-   long chains so the number of rounds grows with the log of the diameter
-   rather than the diameter.
-
-Rounds stop when no label changes.  Labels are checkpointed each round, so
-lineage stays short and a lost executor only repeats the current round.  At
-the end every node's label is the smallest node id of its component.
+All groupings are minima, which Spark combines before its shuffles, so a node
+with very many neighbours is no bottleneck.  Every step is checkpointed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.session import materialize
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
+def _rank(node: str, step: int) -> Column:
+    """Orders nodes anew in every step."""
+    return F.struct(F.xxhash64(F.lit(step), node).alias("h"), F.col(node).alias("n"))
+
+
+def _follow(choices: DataFrame, onward: DataFrame) -> DataFrame:
+    """(node, pick) with each pick replaced by what ``onward`` picks for it, if anything."""
+    return choices.join(onward.select(F.col("node").alias("pick"), F.col("pick").alias("_on")), "pick", "left").select(
+        "node", F.coalesce("_on", "pick").alias("pick")
+    )
+
+
+def contraction_steps(edges: DataFrame) -> list[DataFrame]:
+    """The (node, pick) choices of every step, first to last; ``edges`` has src and dst."""
+    steps: list[DataFrame] = []
+    left = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
+    left = materialize(left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    while not left.isEmpty():
+        best = left.groupBy(F.col("src").alias("node")).agg(F.min(_rank("dst", len(steps))).alias("best"))
+        picks = materialize(best.select("node", F.least("best", _rank("node", len(steps)))["n"].alias("pick")))
+        moved = left.join(picks.toDF("src", "_src"), "src").join(picks.toDF("dst", "_dst"), "dst")
+        left = materialize(moved.filter("_src != _dst").select("_src", "_dst").distinct().toDF("src", "dst"))
+        steps.append(picks)
+    return steps
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for undirected ``edges`` with columns ``src``, ``dst``.
 
     ``nodes`` (column ``node``) may add isolated nodes.  The component is the
     smallest node id connected to the node.
     """
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = materialize(
-        e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-        .select(
-            F.explode(F.array(
-                F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
-                F.struct(F.col("dst").alias("a"), F.col("src").alias("b")),
-            )).alias("e")
-        )
-        .select("e.a", "e.b")
-    )
-    all_nodes = both.select(F.col("a").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = materialize(all_nodes.distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("_pn"), F.col("label").alias("_pl"))
-        jumped = hooked.join(parent, hooked["label"] == parent["_pn"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        new_labels = materialize(jumped)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
+    steps = contraction_steps(edges)
+    if not steps:
+        alone = loops if nodes is None else loops.unionByName(nodes.select("node"))
+        return alone.distinct().select("node", F.col("node").alias("component"))
+    roots = steps[-1]
+    for earlier in reversed(steps[:-1]):
+        roots = materialize(_follow(earlier, roots))
+    names = roots.groupBy("pick").agg(F.min("node").alias("component"))
+    linked = roots.join(names, "pick").select("node", "component")
+    others = loops if nodes is None else loops.unionByName(nodes.select("node"))
+    alone = others.distinct().join(linked, "node", "left_anti")
+    return linked.unionByName(alone.select("node", F.col("node").alias("component")))
