@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import bpe, exact_dedup, packing, token_files
+from fleetline.llm import bpe, exact_dedup, near_dedup, packing, token_files
 from fleetline.llm.tokens import tokenizer_file
 from fleetline.session import scratch_path, share_package
 
@@ -44,3 +44,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "ids"), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates on two-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
