@@ -21,8 +21,9 @@ from fleetline.session import materialize
 
 
 def _rank(node: str, step: int) -> Column:
-    """Orders nodes anew in every step."""
-    return F.struct(F.xxhash64(F.lit(step), node).alias("h"), F.col(node).alias("n"))
+    """Orders nodes anew in every step; first by id, which settles stars around a smallest id."""
+    h = F.xxhash64(F.lit(step), node) if step else F.lit(0).cast("long")
+    return F.struct(h.alias("h"), F.col(node).alias("n"))
 
 
 def _follow(choices: DataFrame, onward: DataFrame) -> DataFrame:
