@@ -6,10 +6,10 @@ evaluations.  Bands of the signature put similar sets into common buckets with
 near certainty; links between them are then confirmed on the full sets.
 
 Texts with the same set form a class, and only one of a class is compared.  In a
-bucket, members are first compared with one of them.  What that leaves apart is compared
-with up to ``PIVOTS`` members of the bucket at a time, smallest parts first, until
-each bucket is a single component or every pair across components has been
-compared.  So a large group of near copies costs a few comparisons a member, and
+bucket, members are first compared with one of them, then those left apart with a
+few of the largest component.  What is still apart is compared with up to
+``PIVOTS`` members at a time, smallest components first, until each bucket is a
+single component or every pair across components has been compared or ruled out.  So a large group of near copies costs a few comparisons a member, and
 no link between different texts is lost.
 """
 
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.llm.tokens import row_slices
@@ -34,6 +34,7 @@ BANDS, BAND_VALUES = 64, 8
 
 # Members of a bucket that the others are compared with in one step.
 PIVOTS = 32
+LARGEST_PIVOTS = 8
 
 # Most ids that are broadcast, 8 bytes each.
 BROADCAST_IDS = 1_000_000
@@ -139,32 +140,43 @@ def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(build, "id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (src, dst) pairs whose sets share ``percent`` of their union or more."""
-    near = pairs.join(sets.toDF("src", "_a"), "src").join(sets.toDF("dst", "_b"), "dst")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return near.filter(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("src", "dst")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(src, dst, common, n_src, n_dst): how much the full sets of each pair share."""
+    both = pairs.join(sets.toDF("src", "_a"), "src").join(sets.toDF("dst", "_b"), "dst")
+    return both.select(
+        "src", "dst", F.size(F.array_intersect("_a", "_b")).alias("common"), F.size("_a").alias("n_src"), F.size("_b").alias("n_dst")
+    )
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare next, and the members that have not met all others yet.
+def _linked(common: Column, sizes: Column, percent: int) -> Column:
+    return 100 * common >= percent * (sizes - common)
 
-    Members of the smallest components of a bucket become its pivots.  A bucket
-    of a single component has nothing more to tell.
-    """
+
+def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with their part and its size there."""
     part = members.join(components.toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
     sizes = part.groupBy("bucket", "part").count()
-    open_buckets = sizes.groupBy("bucket").agg(F.count("*").alias("parts")).filter("parts > 1").select("bucket")
-    open_parts = sizes.join(open_buckets, "bucket")
-    ranked = part.join(open_parts, ["bucket", "part"]).withColumn(
-        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("count", "part", "id"))
-    )
-    ranked = materialize(ranked.select("bucket", "id", "part", "place"))
-    pivots = ranked.filter(F.col("place") <= PIVOTS).toDF("bucket", "dst", "dst_part", "dst_place")
-    pairs = ranked.join(pivots, "bucket").filter("part != dst_part and place > dst_place")
-    return pairs.select(F.least("id", "dst").alias("src"), F.greatest("id", "dst").alias("dst")).distinct(), (
-        ranked.filter(F.col("place") > PIVOTS).select("bucket", "id")
-    )
+    several = sizes.groupBy("bucket").agg(F.min("part").alias("_p"), F.max("part").alias("_q")).filter("_p < _q")
+    return part.join(sizes.join(several.select("bucket"), "bucket"), ["bucket", "part"])
+
+
+def _pairs(members: DataFrame, largest_first: bool, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs across components to compare next, and the members that were no pivots.
+
+    ``members`` come from ``_open_members``.  A pair can't be linked, and is left
+    out, if what each shares with the bucket's first member rules it out: two sets
+    have no more in common than the least of their parts inside that set plus the
+    least of their parts outside it.
+    """
+    size = F.desc("count") if largest_first else F.asc("count")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(size, "part", "id"))
+    ranked = materialize(members.select("bucket", "id", "part", "inside", "outside", place.alias("place")))
+    pivot = ranked.filter(F.col("place") <= pivots).toDF("bucket", "dst", "_part", "_inside", "_outside", "_place")
+    most = F.least("inside", "_inside") + F.least("outside", "_outside")
+    sizes = F.col("inside") + F.col("outside") + F.col("_inside") + F.col("_outside")
+    met = (ranked["bucket"] == pivot["bucket"]) & F.expr("part != _part and place > _place") & _linked(most, sizes, percent)
+    pairs = ranked.join(pivot, met).select(F.least("id", "dst").alias("src"), F.greatest("id", "dst").alias("dst"))
+    return pairs.distinct(), ranked.filter(F.col("place") > pivots).select("bucket", "id", "inside", "outside")
 
 
 def near_duplicates(
@@ -192,17 +204,26 @@ def near_duplicates(
     sets = materialize(_full_sets(texts.join(compared, "id", "left_semi"), shingle_words))
 
     stars = members.filter("id != hub").select(F.col("hub").alias("src"), F.col("id").alias("dst")).distinct()
-    links = materialize(_confirmed(stars, sets, percent))
+    stars = materialize(_compared(stars, sets))
+
+    def links_of(compared_pairs: DataFrame) -> DataFrame:
+        return compared_pairs.filter(_linked(F.col("common"), F.col("n_src") + F.col("n_dst"), percent)).select("src", "dst")
+
+    links = links_of(stars)
     components = materialize(connected_components(links))
-    rest = members.filter("id != hub").select("bucket", "id")
-    while True:
-        pairs, rest = _across_components(rest, components)
-        new = materialize(_confirmed(pairs, sets, percent))
+    shared = stars.select(
+        F.col("src").alias("hub"), F.col("dst").alias("id"), F.col("common").alias("inside"), (F.col("n_dst") - F.col("common")).alias("outside")
+    )
+    rest = _open_members(members.filter("id != hub"), components).join(shared, ["hub", "id"])
+    largest_first = True  # once, as most members of a group join its largest component
+    while not (rest := materialize(rest)).isEmpty():
+        pairs, others = _pairs(rest, largest_first, LARGEST_PIVOTS if largest_first else PIVOTS, percent)
+        new = materialize(links_of(_compared(pairs, sets)))
         if not new.isEmpty():
             links = links.unionByName(new)
             components = materialize(connected_components(links))
-        if rest.isEmpty():
-            break
+        rest = _open_members(rest.select("bucket", "id", "inside", "outside") if largest_first else others, components)
+        largest_first = False
 
     named = signed.select("id", "n_shingles", "same").join(classes, "same", "left")
     named = named.withColumn("first", F.coalesce("first", "id"))
