@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import bpe, exact_dedup, near_dedup, packing, token_files
+from fleetline.llm import bpe, exact_dedup, language, near_dedup, neighbours, packing, quality, secrets, token_files
 from fleetline.llm.tokens import tokenizer_file
 from fleetline.session import scratch_path, share_package
 
@@ -49,3 +49,39 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates on two-word shingles."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(docs.filter(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms and all spans."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.span_list(known), 256).alias("base_sha256"),
+        secrets.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_by_product(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; sources are the hosts, their languages the paths."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality.score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
