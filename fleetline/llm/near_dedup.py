@@ -125,19 +125,22 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(id, shingles) of whole texts."""
+    """(id, shingles) of whole texts, in 32 bits a shingle, which halves what is moved.
+
+    Two different shingles of a pair of usual texts meet in them less than once in 10,000 pairs.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, 1):
-                sets = shingle_sets(rows.column(1), shingle_words)
+                sets = [s.astype(np.uint32) for s in shingle_sets(rows.column(1), shingle_words)]
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                flat = np.concatenate(sets).view(np.int64)
+                flat = np.concatenate(sets).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["id", "shingles"]
                 )
 
-    return docs.mapInArrow(build, "id long, shingles array<long>")
+    return docs.mapInArrow(build, "id long, shingles array<int>")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -155,9 +158,10 @@ def _linked(common: Column, sizes: Column, percent: int) -> Column:
 def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of buckets that hold several components, with their part and its size there."""
     part = members.join(components.toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
-    sizes = part.groupBy("bucket", "part").count()
-    several = sizes.groupBy("bucket").agg(F.min("part").alias("_p"), F.max("part").alias("_q")).filter("_p < _q")
-    return part.join(sizes.join(several.select("bucket"), "bucket"), ["bucket", "part"])
+    bucket = Window.partitionBy("bucket")
+    part = part.withColumn("_least", F.min("part").over(bucket)).withColumn("_most", F.max("part").over(bucket))
+    part = part.filter("_least < _most").drop("_least", "_most")
+    return part.withColumn("count", F.count("*").over(Window.partitionBy("bucket", "part")))
 
 
 def _pairs(members: DataFrame, largest_first: bool, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:

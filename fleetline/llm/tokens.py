@@ -60,12 +60,20 @@ def encode_distinct(tokenizer, words: pa.Array, chunk: int = 8192) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
 
-def ids_of_words(tokenizer, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of texts given as lists of words, and where each text's ids begin and end."""
+def ids_of_words(tokenizer, words: pa.ListArray, any_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of texts given as lists of words, and where each text's ids begin and end.
+
+    ``any_case`` says that the tokenizer lowers A-Z, so that words that differ in
+    nothing else are encoded once.  Words that may hold a special token are left alone.
+    """
     starts = words.offsets.to_numpy().astype(np.int64)
-    flat = words.flatten()
-    table = flat.dictionary_encode()
-    placed = encode_distinct(tokenizer, table.dictionary).take(table.indices)
+    table = words.flatten().dictionary_encode()
+    distinct, places = table.dictionary, table.indices
+    if any_case:
+        special = pc.match_substring(distinct, "<|")
+        lower = pc.if_else(special, distinct, pc.ascii_lower(distinct)).dictionary_encode()
+        distinct, places = lower.dictionary, lower.indices.take(places)
+    placed = encode_distinct(tokenizer, distinct).take(places)
     if not len(placed):
         return np.zeros(0, np.int32), np.zeros(len(words) + 1, np.int64)
     begins = placed.offsets.to_numpy().astype(np.int64)
@@ -73,11 +81,14 @@ def ids_of_words(tokenizer, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray
 
 
 def ids_of_texts(tokenizer, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and bounds of whole texts for a tokenizer that drops white space.
+    """Ids and bounds of whole texts for a tokenizer that lowers case and drops white space.
 
-    Null counts as empty.  With ``end_id``, that id closes every text.
+    Null counts as empty.  With ``end_id``, that id closes every text.  Signs at
+    the end of a word are set apart first, as such tokenizers do, so that the table
+    of distinct words stays smaller.
     """
-    ids, bounds = ids_of_words(tokenizer, pc.ascii_split_whitespace(pc.fill_null(texts, "")))
+    apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,;:!?]+)(\s|$)", r"\1 \2\3")
+    ids, bounds = ids_of_words(tokenizer, pc.ascii_split_whitespace(apart), any_case=True)
     if end_id is None:
         return ids, bounds
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
