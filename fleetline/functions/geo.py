@@ -26,7 +26,7 @@ POLYGON_WKT = rf"(?i)^\s*+POLYGON{_POLY}$"
 MULTIPOLYGON_WKT = rf"(?i)^\s*+MULTIPOLYGON\s*+\({_POLY}(?:,{_POLY})*+\)\s*+$"
 
 # One polygon's ring list "(...), (...)" inside its parentheses.
-_POLYGON_BODY = r"\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*)\s*\)"
+_POLYGON_BODY = r"\(\s*+(\([^()]*+\)(?:\s*+,\s*+\([^()]*+\))*+)\s*+\)"
 # One ring's coordinate text.
 _RING_BODY = r"\(([^()]*)\)"
 

@@ -44,9 +44,10 @@ def java_double(c) -> Column:
 
 
 def finite_double(c) -> Column:
-    """Trimmed decimal or exponent text as a double; NaN, Infinity and junk give null."""
+    """Trimmed decimal or exponent text as a double; NaN, junk and what is or overflows to Infinity give null."""
     t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(t.rlike(_FINITE_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(_FINITE_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def lenient_int(c) -> Column:

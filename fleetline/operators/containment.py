@@ -50,23 +50,11 @@ class BoundaryIndex:
     cells: DataFrame
 
 
-# Side tables already built in this session, by the catalog plan's semantic hash.
-_INDEXES: dict[tuple[str, int], BoundaryIndex] = {}
-
-
 def build_index(catalog: DataFrame) -> BoundaryIndex:
-    """Side tables for containment tests over the usable catalog entries.
+    """Checkpointed side tables for containment tests over the usable catalog entries.
 
-    The tables are checkpointed once per catalog and session and reused by
-    later jobs of the same session.
+    They hold the catalog as it is now, so every job builds its own.
     """
-    key = (catalog.sparkSession.sparkContext.applicationId, catalog.semanticHash())
-    if key not in _INDEXES:
-        _INDEXES[key] = _build_index(catalog)
-    return _INDEXES[key]
-
-
-def _build_index(catalog: DataFrame) -> BoundaryIndex:
     edges = boundary_edges(catalog)
     meta = edges.groupBy(S.BOUNDARY_NAME).agg(
         F.least(F.min("x1"), F.min("x2")).alias("_b_xmin"),

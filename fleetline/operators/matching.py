@@ -27,8 +27,8 @@ def match_targets(
 ) -> tuple[DataFrame, bool]:
     """One row per (reading, matching target) with the target's ord, city, state.
 
-    ``targets`` has columns ord, city, state.  A null target state matches only
-    a null row state; an empty target city or state matches any non-null value.
+    ``targets`` has columns ord, city, state.  A null target city or state
+    matches nothing; an empty one matches any non-null value.
     Returns the tagged frame and whether the target table was broadcast (a
     broadcast join keeps the feed's scan order, which id assignment relies on).
     """
@@ -37,7 +37,7 @@ def match_targets(
         F.col("city").alias(city_col),
         F.col("state").alias(state_col),
         F.lower(F.col("city")).alias("_t_key"),
-    ).filter(F.col("_t_key").isNotNull())
+    ).filter(F.col("_t_key").isNotNull() & F.col(state_col).isNotNull())
     # Distinct key lengths of a target list: a handful of small integers.
     by_length = t.groupBy(F.char_length("_t_key").alias("n")).count().collect()
     lengths = sorted(r["n"] for r in by_length)

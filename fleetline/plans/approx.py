@@ -25,10 +25,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _distinct_estimate(c: str, lg_k: int = FEED_LG_K):
-    """Distinct values of ``c`` (null counted as one) from a mergeable HLL sketch."""
+    """Distinct values of ``c`` from a mergeable HLL sketch; null and '', which it skips, count as one each."""
     v = F.col(c)
     estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0))
-    return (estimate + F.max(F.when(v.isNull(), 1).otherwise(0))).cast("double")
+    skipped = F.max(F.when(v.isNull(), 1).otherwise(0)) + F.max(F.when(v == "", 1).otherwise(0))
+    return (estimate + skipped).cast("double")
 
 
 def approx_vehicle_count(readings: DataFrame) -> DataFrame:

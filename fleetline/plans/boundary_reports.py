@@ -80,7 +80,7 @@ def boundary_rejects(
         *readings.columns, F.col("list_ord").cast("int"), "city", "reason"
     )
     if quarantine is not None:
-        sinks.write_partitioned_csv(rejects, quarantine, ["city"], S.VEHICLE, 1)
+        sinks.write_partitioned_csv(rejects, quarantine, ["city"], S.VEHICLE, 1, targets.select("city").distinct())
     return rejects
 
 

@@ -125,8 +125,9 @@ def validate_city(
     start: int = 35_000_000_000, shards: int = 1, materialize: bool = False,
 ) -> JobResult:
     """Keep readings inside a named boundary, number, shard, write; value = share kept."""
-    kept = points_in_boundary(readings, catalog, name)
-    numbered, k = number_rows_counted(kept, start, materialize=materialize)
+    # Ids need rows in a repeatable order, whichever way the boundary was joined.
+    kept = checkpoint_frame(points_in_boundary(readings, catalog, name))
+    numbered, k = number_rows_counted(kept, start, materialize=False)
     if output is not None:
         sinks.write_sharded_csv(numbered, output, shards, S.VEHICLE)
     total = readings.count()
@@ -176,11 +177,8 @@ def extract_cities(
 ) -> JobResult:
     """Every target of a list in one pass, with disjoint id blocks and one folder each."""
     targets = target_list(target_lists, list_name)
-    tagged, bc = match_targets(readings, targets)
-    if materialize or not bc:
-        # The tagged rows came out of a shuffle: checkpoint them once, then
-        # count blocks and number from the same repeatable copy.
-        tagged = checkpoint_frame(tagged)
+    # Match once: blocks, ids and files all come from the same repeatable copy.
+    tagged = checkpoint_frame(match_targets(readings, targets)[0])
     blocks = blocks_from_tagged(tagged, targets, start, gap)
     numbered = number_targets(tagged, blocks, True)
     cols = [c for c in readings.columns if c != S.NODE_ID] + ["target_ord", "target_city", "target_state", S.NODE_ID]
@@ -210,12 +208,8 @@ def validate_cities(
 ) -> JobResult:
     """Each listed city against its own boundary; kept rows numbered per city."""
     targets = _validation_targets(target_lists, list_name)
-    tagged, bc = match_targets(readings, targets)
-    tested = _check_targets(tagged, catalog, "target_city")
-    if materialize or not bc:
-        # Checkpoint once: the report and the numbering read the same rows.
-        tested = checkpoint_frame(tested)
-        bc, materialize = True, False
+    # Match and test once: the report and the numbering read the same rows.
+    tested = checkpoint_frame(_check_targets(match_targets(readings, targets)[0], catalog, "target_city"))
     usable = C.usable_names(catalog).select(F.col(S.BOUNDARY_NAME).alias("_u"))
     summary = (
         tested.groupBy(F.col("target_ord").alias(S.LIST_ORD))
@@ -236,7 +230,7 @@ def validate_cities(
     kept = tested.filter("_inside").drop("_x", "_y", "_has_boundary", "_inside")
     numbered = number_rows(
         kept.withColumn("_blk", F.lit(start).cast("long")), F.col("_blk"),
-        groups=["target_ord"], materialize=materialize or not bc,
+        groups=["target_ord"], materialize=False,
     ).drop("_blk")
     cols = [c for c in readings.columns if c != S.NODE_ID] + ["target_ord", "target_city", "target_state", S.NODE_ID]
     numbered = numbered.select(*cols)
