@@ -9,7 +9,8 @@ Texts with the same set form a class, and only one of a class is compared.  In a
 bucket, members are first compared with one of them, then those left apart with a
 few of the largest component.  What is still apart is compared with up to
 ``PIVOTS`` members at a time, smallest components first, until each bucket is a
-single component or every pair across components has been compared or ruled out.  So a large group of near copies costs a few comparisons a member, and
+single component or every pair across components has been compared or ruled out by
+exact bounds.  So a large group of near copies costs a few comparisons a member, and
 no link between different texts is lost.
 """
 
@@ -33,9 +34,12 @@ from fleetline.session import materialize
 BANDS, BAND_VALUES = 64, 8
 
 # Members of a bucket that the others are compared with in one step.
-PIVOTS = 32
+PIVOTS = 256
 LARGEST_PIVOTS = 8
 
+# 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 16
+
 # Most ids that are broadcast, 8 bytes each.
 BROADCAST_IDS = 1_000_000
 
@@ -124,8 +128,18 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, same binary, bands array<long>")
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of the set's shingles fall on it.
+
+    Bits in which two sketches differ are never more than the shingles that only
+    one of the two sets holds.
+    """
+    odd = np.bincount(shingles % np.uint32(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(id, shingles) of whole texts, in 32 bits a shingle, which halves what is moved.
+    """(id, shingles, sketch) of whole texts, in 32 bits a shingle, which halves what is moved.
 
     Two different shingles of a pair of usual texts meet in them less than once in 10,000 pairs.
     """
@@ -136,15 +150,23 @@ def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sets = [s.astype(np.uint32) for s in shingle_sets(rows.column(1), shingle_words)]
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 flat = np.concatenate(sets).view(np.int32)
+                sketches = np.concatenate([parity_sketch(s) for s in sets])
+                places = np.arange(0, len(sketches) + 1, SKETCH_WORDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["id", "shingles"]
+                    [
+                        rows.column(0),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                        pa.ListArray.from_arrays(pa.array(places), pa.array(sketches)),
+                    ],
+                    ["id", "shingles", "sketch"],
                 )
 
-    return docs.mapInArrow(build, "id long, shingles array<int>")
+    return docs.mapInArrow(build, "id long, shingles array<int>, sketch array<long>")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(src, dst, common, n_src, n_dst): how much the full sets of each pair share."""
+    sets = sets.select("id", "shingles")
     both = pairs.join(sets.toDF("src", "_a"), "src").join(sets.toDF("dst", "_b"), "dst")
     return both.select(
         "src", "dst", F.size(F.array_intersect("_a", "_b")).alias("common"), F.size("_a").alias("n_src"), F.size("_b").alias("n_dst")
@@ -164,21 +186,28 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return part.withColumn("count", F.count("*").over(Window.partitionBy("bucket", "part")))
 
 
-def _pairs(members: DataFrame, largest_first: bool, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _pairs(
+    members: DataFrame, sets: DataFrame, largest_first: bool, pivots: int, percent: int
+) -> tuple[DataFrame, DataFrame]:
     """Pairs across components to compare next, and the members that were no pivots.
 
     ``members`` come from ``_open_members``.  A pair can't be linked, and is left
-    out, if what each shares with the bucket's first member rules it out: two sets
-    have no more in common than the least of their parts inside that set plus the
-    least of their parts outside it.
+    out, if either of two bounds on what its sets have in common rules it out.
+    One comes from the bucket's first member: they share no more than the least of
+    their parts inside that set plus the least of their parts outside it.  The
+    other comes from the sketches, as every bit that differs is a shingle not shared.
     """
     size = F.desc("count") if largest_first else F.asc("count")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(size, "part", "id"))
-    ranked = materialize(members.select("bucket", "id", "part", "inside", "outside", place.alias("place")))
-    pivot = ranked.filter(F.col("place") <= pivots).toDF("bucket", "dst", "_part", "_inside", "_outside", "_place")
+    ranked = members.select("id", "bucket", "part", "inside", "outside", place.alias("place"))
+    ranked = materialize(ranked.join(sets.select("id", "sketch"), "id"))
+    pivot = ranked.filter(F.col("place") <= pivots)
+    pivot = pivot.toDF("dst", "_bucket", "_part", "_inside", "_outside", "_place", "_sketch")
     most = F.least("inside", "_inside") + F.least("outside", "_outside")
     sizes = F.col("inside") + F.col("outside") + F.col("_inside") + F.col("_outside")
-    met = (ranked["bucket"] == pivot["bucket"]) & F.expr("part != _part and place > _place") & _linked(most, sizes, percent)
+    differ = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("_sketch")[k])) for k in range(SKETCH_WORDS))
+    met = F.expr("bucket = _bucket and part != _part and place > _place")
+    met &= _linked(most, sizes, percent) & _linked((sizes - differ) / 2, sizes, percent)
     pairs = ranked.join(pivot, met).select(F.least("id", "dst").alias("src"), F.greatest("id", "dst").alias("dst"))
     return pairs.distinct(), ranked.filter(F.col("place") > pivots).select("bucket", "id", "inside", "outside")
 
@@ -221,7 +250,7 @@ def near_duplicates(
     rest = _open_members(members.filter("id != hub"), components).join(shared, ["hub", "id"])
     largest_first = True  # once, as most members of a group join its largest component
     while not (rest := materialize(rest)).isEmpty():
-        pairs, others = _pairs(rest, largest_first, LARGEST_PIVOTS if largest_first else PIVOTS, percent)
+        pairs, others = _pairs(rest, sets, largest_first, LARGEST_PIVOTS if largest_first else PIVOTS, percent)
         new = materialize(links_of(_compared(pairs, sets)))
         if not new.isEmpty():
             links = links.unionByName(new)
