@@ -330,12 +330,12 @@ HOUR_MS = 3_600_000
 def trip_readings(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Per trip id, readings of its vehicle with start <= time <= end.
 
-    An interval join made skew-proof by cutting time into hours.  Readings are
-    reduced to (vehicle, hour, time, rows) and (vehicle, hour, rows).  Each trip
-    window is split into the hours it touches: hours it covers fully take the
-    hour totals, the partial first and last hours count their readings one by
-    one.  Both joins are equality joins on (vehicle, hour), so a vehicle with a
-    third of all readings still spreads over its hours.
+    An interval join made skew-proof by cutting time into hours.  The first and
+    last hour of a trip count their readings one by one; the hours between them
+    are the difference of two running totals.  So a trip makes at most four
+    rows, however late it ends.  All joins are equality joins on (vehicle, hour),
+    and the running totals see one row per hour, so a vehicle with a third of
+    all readings still spreads over its hours.
     """
     t = distinct_trips(trips)
     start, end = digits_long(S.START_EPOCH), digits_long(S.END_EPOCH)
@@ -343,16 +343,18 @@ def trip_readings(trips: DataFrame, readings: DataFrame) -> DataFrame:
     ok = start.isNotNull() & end.isNotNull() & (start <= end) & present(v)
     windows = t.select(S.TRIP_ID, F.when(ok, v).alias("_tv"), F.when(ok, start).alias("_ts"),
                        F.when(ok, end).alias("_te"))
-    # Only hours inside the valid reading-time range can hold readings, so a
-    # window is clipped to it before it is cut into hours.
+    # Only hours inside the valid reading-time range can hold readings.
     lo = F.greatest(F.col("_ts"), F.lit(EPOCH_MS_MIN))
     hi = F.least(F.col("_te"), F.lit(EPOCH_MS_MAX - 1))
-    hours = windows.filter(F.col("_tv").isNotNull() & (lo <= hi)).withColumn(
-        "_h", F.explode(F.sequence(F.floor(lo / HOUR_MS), F.floor(hi / HOUR_MS)))
-    ).withColumn("_lo", F.greatest(F.col("_ts"), F.col("_h") * HOUR_MS)).withColumn(
-        "_hi", F.least(F.col("_te"), F.col("_h") * HOUR_MS + (HOUR_MS - 1))
-    ).withColumn(
-        "_full", (F.col("_lo") == F.col("_h") * HOUR_MS) & (F.col("_hi") == F.col("_h") * HOUR_MS + (HOUR_MS - 1))
+    spans = windows.filter(F.col("_tv").isNotNull() & (lo <= hi)).withColumn(
+        "_first", F.floor(lo / HOUR_MS)
+    ).withColumn("_last", F.floor(hi / HOUR_MS))
+    ends = spans.withColumn("_h", F.explode(F.array_distinct(F.array("_first", "_last"))))
+    between = spans.filter(F.col("_last") > F.col("_first") + 1).select(
+        S.TRIP_ID, "_tv", F.inline(F.array(
+            F.struct(F.col("_last").alias("_h"), F.lit(1).alias("_sign")),
+            F.struct((F.col("_first") + 1).alias("_h"), F.lit(-1).alias("_sign")),
+        ))
     )
     ms = epoch_millis(S.EPOCH)
     points = (
@@ -360,15 +362,14 @@ def trip_readings(trips: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy(F.col(S.VEHICLE).alias("_rv"), F.floor(ms / HOUR_MS).alias("_rh"), ms.alias("_rt"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    hour_totals = points.groupBy("_rv", "_rh").agg(F.sum("_n").alias("_n"))
-    full = hours.filter("_full").join(
-        hour_totals, (F.col("_tv") == F.col("_rv")) & (F.col("_h") == F.col("_rh")), "inner"
-    ).select(S.TRIP_ID, "_n")
-    partial = hours.filter(~F.col("_full")).join(
-        points,
-        (F.col("_tv") == F.col("_rv")) & (F.col("_h") == F.col("_rh"))
-        & (F.col("_rt") >= F.col("_lo")) & (F.col("_rt") <= F.col("_hi")),
-        "inner",
+    asked = between.select(F.col("_tv").alias("_rv"), F.col("_h").alias("_rh"), F.lit(0).cast("long").alias("_n"))
+    hour_totals = points.select("_rv", "_rh", "_n").unionByName(asked).groupBy("_rv", "_rh").agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy("_rv").orderBy("_rh").rowsBetween(Window.unboundedPreceding, -1)
+    before = hour_totals.select("_rv", "_rh", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    same_hour = (F.col("_tv") == F.col("_rv")) & (F.col("_h") == F.col("_rh"))
+    full = between.join(before, same_hour).select(S.TRIP_ID, (F.col("_sign") * F.col("_before")).alias("_n"))
+    partial = ends.join(
+        points, same_hour & (F.col("_rt") >= F.col("_ts")) & (F.col("_rt") <= F.col("_te"))
     ).select(S.TRIP_ID, "_n")
     hits = full.unionByName(partial).groupBy(S.TRIP_ID).agg(F.sum("_n").alias("_hits"))
     return windows.join(hits, S.TRIP_ID, "left").select(

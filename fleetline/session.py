@@ -16,10 +16,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most rows a derived side table may have before it is broadcast.  Catalog
-# tables (boundary bands, target lists, id offsets) sit far below this; when a
-# side table grows past it the join falls back to a shuffle join.
+# Most rows, and most bytes of values written as JSON, that a derived side table
+# may have before it is broadcast.  Catalog tables (boundary bands, target lists,
+# id offsets) sit far below both; when a side table grows past one of them the
+# join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 OUTPUT_DIR_CONF = "fleetline.output.dir"
 
@@ -60,14 +62,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a side table only when its row count is proven small.
+def sized_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Broadcast a side table only when its rows and bytes are proven small.
 
-    Counting is an action on the side table; callers pass small derived tables
+    Measuring is an action on the side table; callers pass small derived tables
     (catalog entries, per-partition counts), never feed rows.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def spread_scan(df: DataFrame) -> tuple[DataFrame, bool]:

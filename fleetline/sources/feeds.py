@@ -33,7 +33,8 @@ def read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     """Read header CSV files as strings, failing when their headers differ.
 
     Ragged lines are kept: missing trailing fields read as null and extra
-    fields are cut, as a default CSV read does.
+    fields are cut, as a default CSV read does.  Column pruning is off because
+    Spark checks only the header names of the columns it parses.
     """
     paths = [path] if isinstance(path, str) else list(path)
     probe = spark.read.option("header", True).option("inferSchema", False).csv(paths)
@@ -45,6 +46,7 @@ def read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
         spark.read.schema(string_schema)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)
         .csv(paths)
     )
 
@@ -93,9 +95,10 @@ def read_job_csv(spark: SparkSession, path: str | Sequence[str], schema: str | T
     """Read header CSV written by ``fleetline.sources.sinks`` with null and '' kept apart.
 
     The sinks write null as an empty field and '' as a quoted empty string.
+    Values may hold line breaks, so each file is read by one task.
     """
     df = (
-        spark.read.schema(schema).option("header", True)
+        spark.read.schema(schema).option("header", True).option("multiLine", True)
         .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )

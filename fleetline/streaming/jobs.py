@@ -225,13 +225,16 @@ def extract_cities(
 ) -> None:
     """Append each target's newly arrived matching rows with ids.
 
-    Target ``ord`` owns ids ``start + (ord - 1) * id_room`` onwards; a target's
-    ids continue across batches from its running total, kept next to the
-    stream's checkpoint.
+    Ids come in blocks of ``id_room``.  The targets take turns: of ``n`` targets,
+    target ``ord`` owns block ``ord - 1`` and every ``n``-th block after it, so a
+    target that fills a block goes on in its next one and ids never meet.  A
+    target's ids continue across batches from its running total, kept next to
+    the stream's checkpoint.  The target list must stay the same across restarts.
     """
     from fleetline.operators.matching import match_targets
 
     progress = f"{checkpoint}/fleetline_progress"
+    turns = targets.agg(F.max("ord")).first()[0] or 1
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -242,16 +245,17 @@ def extract_cities(
         )
         per_target = tagged.groupBy("target_ord").agg(F.count(F.lit(1)).alias("rows"))
         per_target = per_target.join(done, "target_ord", "left").select(
-            "target_ord", "rows",
-            (F.lit(start).cast("long") + (F.col("target_ord").cast("long") - 1) * F.lit(id_room).cast("long")
-             + F.coalesce("_done", F.lit(0))).cast("long").alias("_blk"),
+            "target_ord", "rows", F.coalesce("_done", F.lit(0)).cast("long").alias("_blk"),
         )
         starts = sized_broadcast(per_target.select("target_ord", "_blk"))
         numbered = number_rows(
             tagged.join(starts, "target_ord", "left"), F.col("_blk"), groups=["target_ord"],
             materialize=not bc,
         ).drop("_blk")
-        numbered = numbered.select(
+        place = F.col(S.NODE_ID)
+        block = F.floor(place / F.lit(id_room)) * F.lit(turns) + F.col("target_ord") - 1
+        node_id = (F.lit(start) + block * F.lit(id_room).cast("long") + place % F.lit(id_room)).cast("long")
+        numbered = numbered.withColumn(S.NODE_ID, node_id).select(
             *[c for c in batch.columns if c != S.NODE_ID],
             "target_ord", "target_city", "target_state", S.NODE_ID,
         )
