@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.llm.rows import without_ids
 from fleetline.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -82,5 +83,4 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``exact_duplicates`` gives up."""
-    gone = exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")
+    return without_ids(docs, exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(id_col), id_col)

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.llm.rows import without_ids
 from fleetline.llm.tokens import row_slices
 
 UNKNOWN = "und"
@@ -122,5 +123,4 @@ def identify_languages(
 def drop_unidentified(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose language is rejected."""
     found = identify_languages(docs, model, id_col=id_col, text_col=text_col)
-    gone = found.filter("rejected").select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")
+    return without_ids(docs, found.filter("rejected").select(id_col), id_col)

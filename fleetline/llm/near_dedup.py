@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetline.llm.rows import BROADCAST_IDS, without_ids
 from fleetline.llm.tokens import row_slices
 from fleetline.operators.graph import connected_components
 from fleetline.session import materialize
@@ -40,9 +41,6 @@ LARGEST_PIVOTS = 8
 # 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 16
 
-# Most ids that are broadcast, 8 bytes each.
-BROADCAST_IDS = 1_000_000
-
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -270,5 +268,5 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one text of each group of near duplicates (five words, 80 %)."""
-    gone = near_duplicates(docs, id_col=id_col, text_col=text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
+    return without_ids(docs, groups.filter(~F.col("kept")).select(id_col), id_col)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.llm.tokens import row_slices
-from fleetline.session import materialize
+from fleetline.session import materialize, sized_broadcast
 
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -190,13 +190,13 @@ def span_list(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every span of ``find_secrets`` replaced by ``mark``; no row goes."""
     found = find_secrets(docs, id_col=id_col, text_col=text_col).filter(F.size("spans") > 0)
-    found = found.select(F.col(id_col).alias("_found"), "spans").dropDuplicates(["_found"])
+    found = sized_broadcast(found.select(F.col(id_col).alias("_found"), F.col("spans").alias("_spans")).dropDuplicates(["_found"]), max_bytes=64 << 20)
     text = F.col(text_col)
     # (what is kept so far, where the text goes on)
     step = lambda at, s: F.when(s["start"] >= at["next"], F.struct(
         F.concat(at["text"], F.substring(text, at["next"] + 1, s["start"] - at["next"]), F.lit(mark)).alias("text"), s["end"].alias("next")
     )).otherwise(F.struct(at["text"].alias("text"), F.greatest(at["next"], s["end"]).alias("next")))
-    clean = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("next")), step,
+    clean = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("next")), step,
                         lambda at: F.concat(at["text"], F.substring(text, at["next"] + 1, F.length(text))))
     joined = docs.join(found, docs[id_col] == F.col("_found"), "left")
-    return joined.withColumn(text_col, F.when(F.col("spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
