@@ -63,7 +63,7 @@ def boundary_city_crosscheck(readings: DataFrame, catalog: DataFrame) -> DataFra
 
 def boundary_rejects(
     readings: DataFrame, catalog: DataFrame, target_lists: DataFrame, list_name: str,
-    quarantine: str | None = None,
+    quarantine: str | None = None, shards: int = 8,
 ) -> DataFrame:
     """Rows of each validation city failing its boundary check, with the reason."""
     targets = target_list(target_lists, list_name).withColumn("state", F.lit(""))
@@ -80,7 +80,7 @@ def boundary_rejects(
         *readings.columns, F.col("list_ord").cast("int"), "city", "reason"
     )
     if quarantine is not None:
-        sinks.write_partitioned_csv(rejects, quarantine, ["city"], S.VEHICLE, 1, targets.select("city").distinct())
+        sinks.write_partitioned_csv(rejects, quarantine, ["city"], S.VEHICLE, shards, targets.select("city").distinct())
     return rejects
 
 

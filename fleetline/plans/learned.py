@@ -171,8 +171,9 @@ def battery_temperature_anomalies(readings: DataFrame, k: float = 6.0, min_sprea
     * ``vehicle``: further than ``k`` robust deviations (median absolute
       deviation, at least ``min_spread`` degrees) from the vehicle's median.
 
-    Medians and percentiles are sketch estimates per group, aggregated once per
-    vehicle and per fuel type (partial aggregation before the shuffle).
+    Readings are first counted per vehicle, fuel type and temperature.  All references
+    and reasons are worked out on those counts, so a vehicle that sends a third of the
+    feed is no bottleneck; only the combinations to flag are joined back.
     Output: the flagged readings with temperature, the learned references and
     the reason.
     """
@@ -180,20 +181,26 @@ def battery_temperature_anomalies(readings: DataFrame, k: float = 6.0, min_sprea
     vals = readings.filter(present(t)).withColumn("temperature", lenient_int(t)).filter(
         F.col("temperature").isNotNull()
     ).withColumn("fuel_key", F.upper(java_strip(S.FUEL)))
-    fleet = vals.groupBy("fuel_key").agg(
-        F.percentile_approx("temperature", [0.001, 0.999], 10_000).alias("_fb")
+    kinds = [S.VEHICLE, "fuel_key", "temperature"]
+    counts = materialize(vals.groupBy(*kinds).agg(F.count(F.lit(1)).alias("_n")))
+    fleet = counts.groupBy("fuel_key", "temperature").agg(F.sum("_n").alias("_n")).groupBy("fuel_key").agg(
+        F.percentile("temperature", [0.001, 0.999], F.col("_n")).alias("_fb")
     ).select("fuel_key", F.col("_fb")[0].alias("fleet_low"), F.col("_fb")[1].alias("fleet_high"))
-    med = vals.groupBy(S.VEHICLE).agg(F.percentile_approx("temperature", 0.5, 10_000).alias("vehicle_median"))
-    dev = vals.join(med, S.VEHICLE, "left").groupBy(S.VEHICLE).agg(
-        F.first("vehicle_median").alias("vehicle_median"),
-        F.percentile_approx(F.abs(F.col("temperature") - F.col("vehicle_median")), 0.5, 10_000).alias("_mad"),
-    ).select(S.VEHICLE, "vehicle_median", F.greatest(F.col("_mad"), F.lit(min_spread)).alias("vehicle_spread"))
-    scored = _join_small(vals, fleet, "fuel_key").join(dev, S.VEHICLE, "left")
+    med = counts.groupBy(S.VEHICLE).agg(F.percentile("temperature", 0.5, F.col("_n")).alias("vehicle_median"))
+    away = F.abs(F.col("temperature") - F.col("vehicle_median"))
+    dev = counts.join(med, S.VEHICLE).groupBy(S.VEHICLE, "vehicle_median").agg(
+        F.greatest(F.percentile(away, 0.5, F.col("_n")), F.lit(float(min_spread))).alias("vehicle_spread")
+    )
     reason = (
         F.when((F.col("temperature") < -40) | (F.col("temperature") > 90), "physical")
         .when((F.col("temperature") < F.col("fleet_low")) | (F.col("temperature") > F.col("fleet_high")), "fleet")
-        .when(F.abs(F.col("temperature") - F.col("vehicle_median")) > F.lit(k) * F.col("vehicle_spread"), "vehicle")
+        .when(away > F.lit(k) * F.col("vehicle_spread"), "vehicle")
     )
-    return scored.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+    judged = _join_small(counts, fleet, "fuel_key").join(dev, S.VEHICLE, "left").withColumn("reason", reason)
+    flagged = materialize(judged.filter("reason is not null").drop("_n").withColumnsRenamed({c: f"_{c}" for c in kinds}))
+    same = F.lit(True)
+    for c in kinds:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return vals.join(sized_broadcast(flagged), same).select(
         *readings.columns, "temperature", "vehicle_median", "vehicle_spread", "fleet_low", "fleet_high", "reason"
     )

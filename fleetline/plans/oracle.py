@@ -527,3 +527,44 @@ def _extract_validate_report(list_name: str, start: int) -> str:
 
 ORACLE_SQL["extract_and_validate_cities"] = _extract_validate_report("extract_first", 35_000_000_000)
 
+
+
+def _clean_sql() -> str:
+    texts = {"vehicle__identification__id", "location__country__code", "location__city__name", "location__state__name",
+             "metadata__provider__name", "manufacturer__fuel__type"}
+    others = [c for c in READING_COLUMNS if c != "source_file"]
+    time = _epoch_ms(_strip("metadata__time__epoch"))
+    shown = ["vehicle__identification__id", "reading_time", "location__country__code", "location__city__name", "location__state__name",
+             *NUMERIC_COLUMNS[:4], "metadata__provider__name", *NUMERIC_COLUMNS[4:7], "manufacturer__fuel__type", *NUMERIC_COLUMNS[7:]]
+    value = {c: f"nullif({_strip(c)}, '')" if c in texts else _finite(_strip(c)) for c in shown}
+    value["reading_time"] = f"make_timestamp({time} * 1000)"
+    lat, lon = value["location__latitude__value"], value["location__longitude__value"]
+    return (
+        f"WITH d AS (SELECT {', '.join(others)}, min(source_file) AS source_file FROM readings GROUP BY ALL) "
+        f"SELECT {', '.join(f'{value[c]} AS {c}' for c in shown)}, source_file FROM d "
+        f"WHERE {value['vehicle__identification__id']} IS NOT NULL AND {time} IS NOT NULL "
+        f"AND abs({lat}) <= 90 AND abs({lon}) <= 180"
+    )
+
+
+ORACLE_SQL["clean_readings"] = _clean_sql()
+
+ORACLE_SQL["charging_sessions"] = f"""
+WITH r AS (
+  SELECT vehicle__identification__id AS v, {_epoch_ms(_strip('metadata__time__epoch'))} AS t,
+    {_finite(_strip('vehicle__hv_battery__charging_duration'))} AS d, {_finite(_strip('vehicle__hv_battery__energy'))} AS e
+  FROM readings
+), m AS (
+  SELECT v, t, max(d) FILTER (WHERE d > 0) AS d, min(e) AS low, max(e) AS high
+  FROM r WHERE v <> '' AND t IS NOT NULL GROUP BY v, t
+), o AS (
+  SELECT *, count(*) FILTER (WHERE d IS NULL) OVER (PARTITION BY v ORDER BY t) AS run FROM m
+), s AS (
+  SELECT v, run, min(t) AS a, max(t) AS b, count(*) AS n, max(d) AS d, min(low) AS low, max(high) AS high
+  FROM o WHERE d IS NOT NULL GROUP BY v, run
+)
+SELECT v AS vehicle__identification__id, row_number() OVER (PARTITION BY v ORDER BY a)::INTEGER AS session,
+  make_timestamp(a * 1000) AS start_time, make_timestamp(b * 1000) AS end_time, n::BIGINT AS moments,
+  d AS charging_duration, low AS energy_min, high AS energy_max
+FROM s
+"""

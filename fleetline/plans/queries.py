@@ -388,3 +388,33 @@ def city_inference_accuracy(spark, data_dir):
     from fleetline.plans.learned import city_inference_accuracy as run
 
     return run(spread_readings(spark, data_dir)[0])
+
+
+# --- typed feed, charging, flows and all lists at once --------------------------------------
+
+def clean_readings(spark, data_dir):
+    from fleetline.plans.cleaning import clean_readings as run
+
+    out = _out(spark, "clean_readings")
+    return run(readings(spark, data_dir), f"{out}/good", f"{out}/quarantine")
+
+
+def charging_sessions(spark, data_dir):
+    from fleetline.plans.charging import charging_sessions as run
+
+    return run(readings(spark, data_dir))
+
+
+def trip_city_flows(spark, data_dir):
+    from fleetline.plans.flows import trip_city_flows as run
+
+    return run(trips(spark, data_dir), catalog(spark, data_dir))
+
+
+def run_city_batches(spark, data_dir):
+    from fleetline.plans.batches import run_city_batches as run
+
+    return run(
+        spread_readings(spark, data_dir)[0], catalog(spark, data_dir), target_lists(spark, data_dir),
+        _out(spark, "run_city_batches"), BATCH_STARTS, VALIDATION_START,
+    )
