@@ -64,14 +64,15 @@ def ids_of_words(tokenizer, words: pa.ListArray, any_case: bool = False) -> tupl
     """All ids of texts given as lists of words, and where each text's ids begin and end.
 
     ``any_case`` says that the tokenizer lowers A-Z, so that words that differ in
-    nothing else are encoded once.  Words that may hold a special token are left alone.
+    nothing else are encoded once.  Words that may hold a special token are left alone,
+    and so are words beyond ASCII: some capitals compose with a mark only once lowered.
     """
     starts = words.offsets.to_numpy().astype(np.int64)
     table = words.flatten().dictionary_encode()
     distinct, places = table.dictionary, table.indices
     if any_case:
-        special = pc.match_substring(distinct, "<|")
-        lower = pc.if_else(special, distinct, pc.ascii_lower(distinct)).dictionary_encode()
+        plain = pc.and_not(pc.string_is_ascii(distinct), pc.match_substring(distinct, "<|"))
+        lower = pc.if_else(plain, pc.ascii_lower(distinct), distinct).dictionary_encode()
         distinct, places = lower.dictionary, lower.indices.take(places)
     placed = encode_distinct(tokenizer, distinct).take(places)
     if not len(placed):
