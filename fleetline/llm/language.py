@@ -2,7 +2,8 @@
 
 For every language a zstandard compressor gets a dictionary of plain text of that
 language.  A text belongs to the language whose dictionary packs it smallest.
-If the second best is nearly as small, the answer is rejected.
+If the second best is nearly as small, the answer is rejected.  Long texts are packed
+in independent blocks, so that a dictionary saves as large a share of them as of short ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from fleetline.llm.tokens import row_slices
 
 UNKNOWN = "und"
 
+# Most bytes of a text that are compressed at once, half a dictionary.
+BLOCK_BYTES = 1 << 14
+
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -89,7 +93,10 @@ def _compressors(model: LanguageModel) -> list[tuple[str, zstandard.ZstdCompress
 def classify(text: str, model: LanguageModel) -> tuple[str, float]:
     """(language, score) of one text; the score is 1 - best size / second best size."""
     data = letters_only(text).encode("utf-8", "replace")
-    sizes = sorted((len(c.compress(data)), lang) for lang, c in _compressors(model))
+    count = max(1, -(-len(data) // BLOCK_BYTES))
+    cuts = [len(data) * k // count for k in range(count + 1)]
+    blocks = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+    sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in _compressors(model))
     if len(sizes) < 2:
         return (sizes[0][1], 1.0) if sizes else (UNKNOWN, 0.0)
     return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0]
