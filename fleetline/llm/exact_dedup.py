@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.llm.rows import without_ids
+from fleetline.llm.rows import row_mark, without_rows
 from fleetline.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -29,22 +29,11 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).count().filter("count > 1").select(*keys)
 
 
-def exact_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    carry: dict[str, Column] | None = None,
-    prefix_chars: int = 64,
-) -> DataFrame:
-    """One row per row of ``docs``: id, keep_id, group_size, kept, and ``carry``.
-
-    Of equal texts, the row with the most code points before white space went,
-    then the smallest id, stays.  Null and blank texts equal each other.  Rows
-    that repeat an id with an equal text share its fate.  An empty table gives
-    an empty result.  ``carry`` adds columns computed from ``docs``.
-    """
+def _refined(
+    docs: DataFrame, id_col: str, text_col: str, carried: dict[str, Column], prefix_chars: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose text is surely single, and the others with the hash of their text."""
     text = without_space(F.col("_text"))
-    carried = carry or {}
     rows = docs.select(
         F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), *(c.alias(f"_c_{n}") for n, c in carried.items())
     ).select(
@@ -64,7 +53,25 @@ def exact_duplicates(
     else:  # hash before the shuffle, so that texts stay where they are read
         survivors = rows.select("_length", "_prefix", *out, hashed).join(keys, ["_length", "_prefix"], "left_semi")
         single = narrow.join(keys, ["_length", "_prefix"], "left_anti")
-    survivors = materialize(survivors.select(*out, "_hash"))
+    return single, materialize(survivors.select(*out, "_hash"))
+
+
+def exact_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carry: dict[str, Column] | None = None,
+    prefix_chars: int = 64,
+) -> DataFrame:
+    """One row per row of ``docs``: id, keep_id, group_size, kept, and ``carry``.
+
+    Of equal texts, the row with the most code points before white space went,
+    then the smallest id, stays.  Null and blank texts equal each other.  Rows
+    that repeat an id with an equal text share its fate.  An empty table gives
+    an empty result.  ``carry`` adds columns computed from ``docs``.
+    """
+    carried = carry or {}
+    single, survivors = _refined(docs, id_col, text_col, carried, prefix_chars)
     groups = survivors.groupBy("_hash").agg(
         F.min(F.struct((-F.col("_points")).alias("p"), F.col("_id").alias("i")))["i"].alias("_keep"),
         F.count("*").alias("_size"),
@@ -82,5 +89,11 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` gives up."""
-    return without_ids(docs, exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(id_col), id_col)
+    """``docs`` with one row of each text, chosen as by ``exact_duplicates``, whether or not ids are unique."""
+    _, same = _refined(docs, id_col, text_col, {"mark": row_mark(id_col, text_col)})
+    first = F.min(F.struct((-F.col("_points")).alias("p"), F.col("_id").alias("i"), F.col("_c_mark").alias("m")))
+    stays = materialize(same.groupBy("_hash").agg(first["m"].alias("_c_mark")).select("_c_mark"))
+    marks = materialize(same.groupBy("_c_mark").count())
+    gone = marks.join(stays, "_c_mark", "left_anti").select("_c_mark")
+    repeated = marks.filter("count > 1").join(stays, "_c_mark", "left_semi").select("_c_mark")
+    return without_rows(docs, gone, repeated, id_col, text_col)

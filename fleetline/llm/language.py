@@ -14,12 +14,10 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.llm.rows import without_ids
 from fleetline.llm.tokens import row_slices
 
 UNKNOWN = "und"
@@ -102,6 +100,12 @@ def classify(text: str, model: LanguageModel) -> tuple[str, float]:
     return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0]
 
 
+def judge(text: str | None, model: LanguageModel, min_margin: float) -> tuple[str, float, bool]:
+    """(language, score, rejected) of one text."""
+    lang, score = classify(text, model) if text and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
+    return lang, score, lang == UNKNOWN or score < min_margin
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, min_margin: float = 0.003, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -115,19 +119,24 @@ def identify_languages(
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, 1):
-                found = [
-                    classify(t, model) if t and any(map(str.isalpha, t)) else (UNKNOWN, 0.0) for t in rows.column(1).to_pylist()
-                ]
-                score = pa.array([s for _, s in found], pa.float64())
-                lang = pa.array([x for x, _ in found], pa.string())
-                rejected = pc.or_(pc.equal(lang, UNKNOWN), pc.less(score, min_margin))
+                found = [judge(t, model, min_margin) for t in rows.column(1).to_pylist()]
+                lang = pa.array([x for x, _, _ in found], pa.string())
+                score = pa.array([s for _, s, _ in found], pa.float64())
+                rejected = pa.array([r for _, _, r in found], pa.bool_())
                 yield pa.RecordBatch.from_arrays([rows.column(0), lang, score, rejected], ["id", "lang_pred", "score", "rejected"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(predict, "id long, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is rejected."""
-    found = identify_languages(docs, model, id_col=id_col, text_col=text_col)
-    return without_ids(docs, found.filter("rejected").select(id_col), id_col)
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.003, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose language is rejected, each judged by its own text."""
+
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        found = []
+        for rows in row_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0):
+            found += [not judge(t, model, min_margin)[2] for t in rows.column(0).to_pylist()]
+        return pa.array(found, pa.bool_())
+
+    return docs.filter(identified(F.col(text_col)))

@@ -17,6 +17,7 @@ no link between different texts is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetline.llm.rows import BROADCAST_IDS, without_ids
+from fleetline.llm.rows import BROADCAST_IDS, row_mark, without_ids, without_rows
 from fleetline.llm.tokens import row_slices
 from fleetline.operators.graph import connected_components
 from fleetline.session import materialize
@@ -267,6 +268,21 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one text of each group of near duplicates (five words, 80 %)."""
-    groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
-    return without_ids(docs, groups.filter(~F.col("kept")).select(id_col), id_col)
+    """``docs`` with one text of each group of near duplicates (five words, 80 %), that of the smallest id.
+
+    Where ids repeat or are null, texts are compared under numbers drawn from their
+    marks, and drawn again should two marks ever get the same one.
+    """
+    mark = row_mark(id_col, text_col)
+    ids = docs.groupBy(F.col(id_col).alias("id")).count()
+    if ids.filter("id is null or count > 1").isEmpty():
+        gone = near_duplicates(docs, id_col=id_col, text_col=text_col).filter(~F.col("kept")).select(id_col)
+        return without_ids(docs, gone, id_col)
+    marks = materialize(docs.select(F.col(id_col).alias("id"), mark.alias("mark")).groupBy("id", "mark").count())
+    once = without_rows(docs, None, marks.filter("count > 1").select("mark"), id_col, text_col)
+    number = lambda seed, of: F.xxhash64(F.lit(seed), of)
+    seed = next(s for s in count() if marks.groupBy(number(s, F.col("mark"))).count().filter("count > 1").isEmpty())
+    groups = near_duplicates(once.select(number(seed, mark).alias("number"), F.col(text_col).alias("text")), id_col="number", text_col="text")
+    named = groups.join(marks.select("id", "mark", number(seed, F.col("mark")).alias("number")), "number")
+    stays = named.groupBy("component_id").agg(F.min(F.struct("id", "mark"))["mark"].alias("mark"))
+    return without_rows(once, marks.join(stays, "mark", "left_anti").select("mark"), None, id_col, text_col)
