@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.llm.tokens import row_slices
-from fleetline.session import materialize, sized_broadcast
+from fleetline.session import materialize
 
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -116,13 +116,13 @@ def other_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[in
     return found
 
 
-def _length_class(start: Column, end: Column) -> Column:
-    """Classes of length that double: 20 to 31, 32 to 63, 64 to 127, and so on."""
-    return F.floor(F.log2(end - start)).cast("int")
+def _length_class(start: int, end: int) -> int:
+    """Classes of length that double: 16 to 31, 32 to 63, 64 to 127, and so on."""
+    return (end - start).bit_length() - 1
 
 
-def _p_bin(p: Column) -> Column:
-    return F.least(F.floor(-20 * F.log10(F.greatest(p, F.lit(1e-300)))), F.lit(P_BINS - 1)).cast("int")
+def _p_bin(p: float) -> int:
+    return min(P_BINS - 1, math.floor(-20 * math.log10(max(p, 1e-300))))
 
 
 def rejection_bins(histogram: list[tuple[int, int, int]], rate: float) -> dict[int, int]:
@@ -143,11 +143,8 @@ def rejection_bins(histogram: list[tuple[int, int, int]], rate: float) -> dict[i
     return least
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, spans) for every row: spans of (start, end, kind), in code points, end exclusive.
-
-    Spans are in order of start, then kind (its place in ``KINDS``).  Null and empty texts have none.
-    """
+def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, known, others): known spans, and other strings with their class of length and bin of p-value."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,29 +153,41 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, id_col: st
                 for text in rows.column(1).to_pylist():
                     spans = known_spans(text) if text else []
                     known.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-                    others.append([{"start": a, "end": b, "p": p} for a, b, p in other_strings(text, spans)] if text else [])
+                    strings = other_strings(text, spans) if text else []
+                    others.append([{"start": a, "end": b, "length": _length_class(a, b), "bin": _p_bin(p)} for a, b, p in strings])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(known, _KNOWN), pa.array(others, _OTHERS)], ["id", "known", "others"]
                 )
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = materialize(
-        texts.mapInArrow(scan, "id long, known array<struct<start:int,end:int,kind:int>>, others array<struct<start:int,end:int,p:double>>")
-    )
-    strings = found.select(F.inline("others"))
-    histogram = strings.groupBy(_length_class(F.col("start"), F.col("end")).alias("length"), _p_bin(F.col("p")).alias("bin")).count()
-    cuts = rejection_bins([tuple(r) for r in histogram.collect()], rate)  # some thousand rows at most
-    cut = F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair)) if cuts else None
+    known, others = "array<struct<start:int,end:int,kind:int>>", "array<struct<start:int,end:int,length:int,bin:int>>"
+    return texts.mapInArrow(scan, f"id long, known {known}, others {others}")
+
+
+def _cuts(scanned: DataFrame, rate: float) -> dict[int, int]:
+    """``rejection_bins`` of all strings of a corpus."""
+    histogram = scanned.select(F.inline("others")).groupBy("length", "bin").count()
+    return rejection_bins([tuple(r) for r in histogram.collect()], rate)  # some thousand rows at most
+
+
+def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, spans) for every row: spans of (start, end, kind), in code points, end exclusive.
+
+    Spans are in order of start, then kind (its place in ``KINDS``).  Null and empty texts have none.
+    """
+    found = materialize(_scanned(docs, id_col, text_col))
+    cuts = _cuts(found, rate)
     random = F.col("others")
-    if cut is not None:
-        random = F.filter(random, lambda s: _p_bin(s["p"]) < cut[_length_class(s["start"], s["end"])])
+    if cuts:
+        cut = F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair))
+        random = F.filter(random, lambda s: s["bin"] < cut[s["length"]])
     added = F.transform(random, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(3).alias("kind")))
     in_order = lambda a, b: F.when((a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["kind"] < b["kind"])), -1).otherwise(1)
     return found.select(F.col("id").alias(id_col), F.array_sort(F.concat("known", added), in_order).alias("spans"))
 
 
 _KNOWN = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())]))
-_OTHERS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("p", pa.float64())]))
+_OTHERS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("length", pa.int32()), ("bin", pa.int32())]))
 
 
 def span_list(spans: Column) -> Column:
@@ -187,16 +196,30 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def redact(text: str, cuts: dict[int, int], mark: str) -> str:
+    """``text`` with its known spans, and the strings that ``cuts`` don't reject, replaced by ``mark``."""
+    known = known_spans(text)
+    random = [(a, b) for a, b, p in other_strings(text, known) if _p_bin(p) < cuts[_length_class(a, b)]]
+    kept, at = [], 0
+    for start, end in sorted([(a, b) for a, b, _ in known] + random):
+        if start >= at:
+            kept += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every span of ``find_secrets`` replaced by ``mark``; no row goes."""
-    found = find_secrets(docs, id_col=id_col, text_col=text_col).filter(F.size("spans") > 0)
-    found = sized_broadcast(found.select(F.col(id_col).alias("_found"), F.col("spans").alias("_spans")).dropDuplicates(["_found"]), max_bytes=64 << 20)
-    text = F.col(text_col)
-    # (what is kept so far, where the text goes on)
-    step = lambda at, s: F.when(s["start"] >= at["next"], F.struct(
-        F.concat(at["text"], F.substring(text, at["next"] + 1, s["start"] - at["next"]), F.lit(mark)).alias("text"), s["end"].alias("next")
-    )).otherwise(F.struct(at["text"].alias("text"), F.greatest(at["next"], s["end"]).alias("next")))
-    clean = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("next")), step,
-                        lambda at: F.concat(at["text"], F.substring(text, at["next"] + 1, F.length(text))))
-    joined = docs.join(found, docs[id_col] == F.col("_found"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    """``docs`` with every span of ``find_secrets`` replaced by ``mark``; no row goes.
+
+    Texts are scanned twice, for the cuts and to replace, so ids play no part.
+    """
+    cuts = _cuts(_scanned(docs, id_col, text_col), FALSE_DISCOVERY_RATE)
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        done = [pa.array([], pa.string())]
+        for rows in row_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0):
+            done.append(pa.array([redact(t, cuts, mark) if t else t for t in rows.column(0).to_pylist()], pa.string()))
+        return pa.concat_arrays(done)
+
+    return docs.withColumn(text_col, clean(F.col(text_col)))
