@@ -49,6 +49,12 @@ ALPHABETS = {
 }
 _PLACES = {name: {c: k for k, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
 
+# Runs that one alphabet holds, for strings that join several by the signs of another.
+_PARTS = (re.compile(r"[A-Za-z0-9_-]{20,}={0,2}"), re.compile(r"[A-Za-z0-9+/]{20,}={0,2}"))
+
+# A random string lacks digits less often than this: then it is a word, not a string of its alphabet.
+NO_DIGITS_CHANCE = 0.002
+
 FALSE_DISCOVERY_RATE = 0.05
 P_BINS = 400  # of p-values, twenty to a power of ten
 
@@ -57,18 +63,35 @@ def _normal_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _alphabet(text: str) -> dict[str, int] | None:
+    return next((p for p in _PLACES.values() if all(c in p for c in text)), None)
+
+
+def readings(text: str) -> list[tuple[int, int]]:
+    """(start, end) of what may be one encoded string: all of ``text``, or its long parts if no alphabet holds it.
+
+    A path before a base64url token has signs that the token can't have, and the other way round.
+    """
+    if _alphabet(text.rstrip("=")):
+        return [(0, len(text))]
+    return sorted({m.span() for part in _PARTS for m in part.finditer(text)})
+
+
 def randomness(text: str) -> float | None:
-    """p-value of "``text`` is random" over its encoding's alphabet; None without letters and digits.
+    """p-value of "``text`` is random" over its encoding's alphabet; None without letters,
+    or if digits are missing that a random string would have.
 
     The least of the three tests counts, times three.
     """
     text = text.rstrip("=")
-    if not (any(map(str.isdigit, text)) and any(map(str.isalpha, text))):
+    if not any(map(str.isalpha, text)):
         return None
-    places = next((p for p in _PLACES.values() if all(c in p for c in text)), None)
+    places = _alphabet(text)
     if places is None:
         return 0.0
     size, n = len(places), len(text)
+    if not any(map(str.isdigit, text)) and (sum(not c.isdigit() for c in places) / size) ** n < NO_DIGITS_CHANCE:
+        return None
     values = [places[c] for c in text]
     # uniformity, over so many equal parts of the alphabet that each expects three signs or more
     parts = max(2, min(size, n // 3))
@@ -110,9 +133,11 @@ def other_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[in
     found, starts = [], [s for s, _, _ in known]
     furthest = [max(e for _, e, _ in known[: k + 1]) for k in range(len(known))]
     for m in _CANDIDATE.finditer(text):
-        k = bisect_left(starts, m.end()) - 1
-        if (k < 0 or furthest[k] <= m.start()) and (p := randomness(m[0])) is not None:
-            found.append((m.start(), m.end(), p))
+        for a, b in readings(m[0]):
+            start, end = m.start() + a, m.start() + b
+            k = bisect_left(starts, end) - 1
+            if (k < 0 or furthest[k] <= start) and (p := randomness(text[start:end])) is not None:
+                found.append((start, end, p))
     return found
 
 
