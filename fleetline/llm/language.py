@@ -101,9 +101,11 @@ def classify(text: str, model: LanguageModel) -> tuple[str, float]:
 
 
 def judge(text: str | None, model: LanguageModel, min_margin: float) -> tuple[str, float, bool]:
-    """(language, score, rejected) of one text."""
-    lang, score = classify(text, model) if text and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
-    return lang, score, lang == UNKNOWN or score < min_margin
+    """(language, score, rejected) of one text; a model without languages rejects only texts without a letter."""
+    if not text or not any(map(str.isalpha, text)):
+        return UNKNOWN, 0.0, True
+    lang, score = classify(text, model)
+    return lang, score, bool(model.samples) and (lang == UNKNOWN or score < min_margin)
 
 
 def identify_languages(
@@ -113,7 +115,8 @@ def identify_languages(
 
     Null texts and texts without a letter are ``und`` with score 0 and rejected.
     ``rejected`` also marks scores below ``min_margin``; their best language is
-    still given.  Equal sizes go to the first language by name.
+    still given.  Equal sizes go to the first language by name.  If the model has
+    no languages, texts with letters are ``und`` too, but not rejected.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
