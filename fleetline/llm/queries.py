@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import bpe, exact_dedup, language, near_dedup, neighbours, packing, quality, secrets, token_files
+from fleetline.llm import (
+    bpe,
+    clusters,
+    exact_dedup,
+    language,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    sentencepieces,
+    token_files,
+)
 from fleetline.llm.tokens import tokenizer_file
 from fleetline.session import scratch_path, share_package
 
@@ -85,3 +97,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; sources are the hosts, their languages the paths."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     return quality.score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids, with an end id, and of the text decoded from them."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    docs = _table(spark, data_dir, "documents")
+    decoded = sentencepieces.decode_ids(sentencepieces.encode_texts(docs, path, end_id=2), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", "ids"), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its cluster after five rounds from 40 vectors drawn by a hash of their ids."""
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = clusters.cluster_vectors(_table(spark, data_dir, "embeddings"), first=drawn)
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.concat_ws(",", "centroid"), 256).alias("centroid_sha256"),
+    )
