@@ -9,7 +9,7 @@ all steps together cost little more than the first.  A long chain is no
 special case, and there is no limit on steps.  At the end the choices are followed back.
 
 All groupings are minima, which Spark combines before its shuffles, so a node
-with very many neighbours is no bottleneck.  Every step is checkpointed.
+with very many neighbours is no bottleneck.  Every step is written to the shared work area.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.session import materialize
+from fleetline.session import store
 
 
 def _rank(node: str, step: int) -> Column:
@@ -37,12 +37,12 @@ def contraction_steps(edges: DataFrame) -> list[DataFrame]:
     """The (node, pick) choices of every step, first to last; ``edges`` has src and dst."""
     steps: list[DataFrame] = []
     left = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
-    left = materialize(left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    left = store(left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     while not left.isEmpty():
         best = left.groupBy(F.col("src").alias("node")).agg(F.min(_rank("dst", len(steps))).alias("best"))
-        picks = materialize(best.select("node", F.least("best", _rank("node", len(steps)))["n"].alias("pick")))
+        picks = store(best.select("node", F.least("best", _rank("node", len(steps)))["n"].alias("pick")))
         moved = left.join(picks.toDF("src", "_src"), "src").join(picks.toDF("dst", "_dst"), "dst")
-        left = materialize(moved.filter("_src != _dst").select("_src", "_dst").distinct().toDF("src", "dst"))
+        left = store(moved.filter("_src != _dst").select("_src", "_dst").distinct().toDF("src", "dst"))
         steps.append(picks)
     return steps
 
@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         return alone.distinct().select("node", F.col("node").alias("component"))
     roots = steps[-1]
     for earlier in reversed(steps[:-1]):
-        roots = materialize(_follow(earlier, roots))
+        roots = store(_follow(earlier, roots))
     names = roots.groupBy("pick").agg(F.min("node").alias("component"))
     linked = roots.join(names, "pick").select("node", "component")
     others = loops if nodes is None else loops.unionByName(nodes.select("node"))

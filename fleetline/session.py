@@ -62,6 +62,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write a table to the shared work area as Parquet and read it back.
+
+    For tables that a loop joins again and again: Spark sizes them by their files.  A
+    checkpoint keeps the size estimate of the plan behind it, and estimates of joins
+    multiply, so that in a loop they soon have millions of digits.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
