@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fleetline.llm.rows import BROADCAST_IDS, row_mark, without_ids, without_rows
 from fleetline.llm.tokens import row_slices
 from fleetline.operators.graph import connected_components
-from fleetline.session import materialize
+from fleetline.session import store
 
 # 64 bands of 8 values: sets of similarity 0.8 miss each other in all bands with
 # probability 8e-6, those of 0.85 with 1e-9, and those of 0.3 meet with 0.4 %.
@@ -199,7 +199,7 @@ def _pairs(
     size = F.desc("count") if largest_first else F.asc("count")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(size, "part", "id"))
     ranked = members.select("id", "bucket", "part", "inside", "outside", place.alias("place"))
-    ranked = materialize(ranked.join(sets.select("id", "sketch"), "id"))
+    ranked = store(ranked.join(sets.select("id", "sketch"), "id"))
     pivot = ranked.filter(F.col("place") <= pivots)
     pivot = pivot.toDF("dst", "_bucket", "_part", "_inside", "_outside", "_place", "_sketch")
     most = F.least("inside", "_inside") + F.least("outside", "_outside")
@@ -222,38 +222,38 @@ def near_duplicates(
     and not null: rows that share an id share its component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = materialize(_signatures(texts, shingle_words))
+    signed = store(_signatures(texts, shingle_words))
     classes = signed.filter("same is not null").groupBy("same").agg(F.min("id").alias("first"))
     banded = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select(
         "id", F.explode("bands").alias("bucket")
     )
     hubs = banded.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).filter("hub < _last")
-    members = materialize(banded.join(hubs.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
+    members = store(banded.join(hubs.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
 
     compared = members.select("id").distinct()
     if compared.count() <= BROADCAST_IDS:
         compared = F.broadcast(compared)
-    sets = materialize(_full_sets(texts.join(compared, "id", "left_semi"), shingle_words))
+    sets = store(_full_sets(texts.join(compared, "id", "left_semi"), shingle_words))
 
     stars = members.filter("id != hub").select(F.col("hub").alias("src"), F.col("id").alias("dst")).distinct()
-    stars = materialize(_compared(stars, sets))
+    stars = store(_compared(stars, sets))
 
     def links_of(compared_pairs: DataFrame) -> DataFrame:
         return compared_pairs.filter(_linked(F.col("common"), F.col("n_src") + F.col("n_dst"), percent)).select("src", "dst")
 
     links = links_of(stars)
-    components = materialize(connected_components(links))
+    components = store(connected_components(links))
     shared = stars.select(
         F.col("src").alias("hub"), F.col("dst").alias("id"), F.col("common").alias("inside"), (F.col("n_dst") - F.col("common")).alias("outside")
     )
     rest = _open_members(members.filter("id != hub"), components).join(shared, ["hub", "id"])
     largest_first = True  # once, as most members of a group join its largest component
-    while not (rest := materialize(rest)).isEmpty():
+    while not (rest := store(rest)).isEmpty():
         pairs, others = _pairs(rest, sets, largest_first, LARGEST_PIVOTS if largest_first else PIVOTS, percent)
-        new = materialize(links_of(_compared(pairs, sets)))
+        new = store(links_of(_compared(pairs, sets)))
         if not new.isEmpty():
             links = links.unionByName(new)
-            components = materialize(connected_components(links))
+            components = store(connected_components(links))
         rest = _open_members(rest.select("bucket", "id", "inside", "outside") if largest_first else others, components)
         largest_first = False
 
@@ -278,7 +278,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if ids.filter("id is null or count > 1").isEmpty():
         gone = near_duplicates(docs, id_col=id_col, text_col=text_col).filter(~F.col("kept")).select(id_col)
         return without_ids(docs, gone, id_col)
-    marks = materialize(docs.select(F.col(id_col).alias("id"), mark.alias("mark")).groupBy("id", "mark").count())
+    marks = store(docs.select(F.col(id_col).alias("id"), mark.alias("mark")).groupBy("id", "mark").count())
     once = without_rows(docs, None, marks.filter("count > 1").select("mark"), id_col, text_col)
     number = lambda seed, of: F.xxhash64(F.lit(seed), of)
     seed = next(s for s in count() if marks.groupBy(number(s, F.col("mark"))).count().filter("count > 1").isEmpty())
