@@ -42,6 +42,9 @@ LARGEST_PIVOTS = 8
 # 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 16
 
+# Text bytes whose sets are built at once inside a task; they take some 20 times that.
+SET_BYTES = 4 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,7 +111,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch, 1):
+            for rows in row_slices(batch, 1, SET_BYTES):
                 sets = shingle_sets(rows.column(1), shingle_words)
                 keys = band_keys(sets)
                 bands = pa.ListArray.from_arrays(
@@ -145,7 +148,7 @@ def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch, 1):
+            for rows in row_slices(batch, 1, SET_BYTES):
                 sets = [s.astype(np.uint32) for s in shingle_sets(rows.column(1), shingle_words)]
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 flat = np.concatenate(sets).view(np.int32)

@@ -18,12 +18,13 @@ from fleetline.llm import (
     sentencepieces,
     token_files,
 )
-from fleetline.llm.tokens import tokenizer_file
+from fleetline.llm.tokens import limit_batches, tokenizer_file
 from fleetline.session import scratch_path, share_package
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     share_package(spark)
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -15,11 +15,22 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Text bytes handled at once inside a task; one longer text is handled alone.
 SLICE_BYTES = 12 << 20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let batches of texts between Spark and Python hold ``SLICE_BYTES``, not 64 MB, unless the session says less.
+
+    Both sides of every running task hold a batch, beside the memory that Spark manages.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(setting).removesuffix("b")) > SLICE_BYTES:
+        spark.conf.set(setting, f"{SLICE_BYTES}b")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
