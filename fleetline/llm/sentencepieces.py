@@ -122,38 +122,40 @@ class MergeEncoder(dict):
             return [text]
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        pairs = self.pairs
+        pairs, shorter = self.pairs, self.shorter
         longest = {end - size: piece for end, (size, piece) in self.automaton.iter(text)}
-        failed = bytearray(len(text) // 8 + 1)
+        failed = None  # the bitfield, once a place has failed
         chosen: list[str] = []
         start = at = 0  # pieces before ``start`` are settled
-        while at < len(text):
+        last, size = None, len(text)
+        while at < size:
             piece = longest.get(at)
             if piece is None:  # an unknown character, which nothing merges with
                 chosen.append(text[at])
                 at += 1
-                start = len(chosen)
+                start, last = len(chosen), None
                 continue
             while True:
                 while piece is not None:
                     end = at + len(piece)
-                    if not failed[end >> 3] >> (end & 7) & 1:
-                        if len(chosen) == start:
+                    if failed is None or not failed[end >> 3] >> (end & 7) & 1:
+                        if last is None:
                             break
-                        pair = chosen[-1], piece
-                        suits = pairs.get(pair)
+                        suits = pairs.get((last, piece))
                         if suits is None:
-                            suits = pairs[pair] = self.compatible(*pair)
+                            suits = pairs[last, piece] = self.compatible(last, piece)
                         if suits:
                             break
-                    piece = self.shorter[piece]
+                    piece = shorter[piece]
                 if piece is not None:
                     break
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = chosen.pop()
                 at -= len(piece)
+                last = chosen[-1] if len(chosen) > start else None
             chosen.append(piece)
-            at = end
+            at, last = end, piece
         return chosen
 
     def __missing__(self, word: str) -> bytes:
@@ -257,10 +259,14 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_bytes(model_path)
         for batch in batches:
-            texts = []
-            for ids in batch.column(1):
-                data = b"".join(pieces.take(ids.values).to_pylist()) if ids.is_valid else b""
-                texts.append(str(data.removeprefix(b" "), "utf-8", "replace"))
+            lists = pc.fill_null(batch.column(1), pa.scalar([], pa.list_(pa.int32())))
+            joined = pieces.take(lists.flatten())
+            ends = np.frombuffer(joined.buffers()[1], np.int32) if len(joined) else np.zeros(1, np.int32)
+            data = memoryview(joined.buffers()[2] or b"")
+            bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tolist()
+            # The first space is the model's own.
+            begins = [a + (a < b and data[a] == 32) for a, b in zip(bounds, bounds[1:])]
+            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(begins, bounds[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
