@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline import schema as S
+from fleetline.functions.lines import LINE, NUMBER
 from fleetline.functions.numbers import present
 from fleetline.operators.containment import inside_any
 from fleetline.session import materialize
 
-_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
-# Possessive throughout, so that long lines need no deep stack.
-_LINE = rf"(?i)^\s*+LINESTRING\s*+\({_POINT}(?:,{_POINT})++\)\s*+$"
-
 
 def _end(text: Column, role: str) -> Column:
-    at = rf"({_NUMBER})\s++({_NUMBER})"
+    at = rf"({NUMBER})\s++({NUMBER})"
     part = lambda k: F.regexp_extract(text, at, k)
     return F.struct(F.lit(role).alias("role"), part(1).alias(S.LON), part(2).alias(S.LAT))
 
@@ -32,7 +28,7 @@ def trip_city_flows(trips: DataFrame, catalog: DataFrame) -> DataFrame:
     ends = F.array(_end(F.substring_index(line, ",", 1), "origin"), _end(F.substring_index(line, ",", -1), "destination"))
     # Only the two ends of a line are moved.
     lines = materialize(
-        trips.filter(line.rlike(_LINE)).select(S.TRIP_ID, S.VEHICLE, ends.alias("ends")).dropDuplicates([S.TRIP_ID])
+        trips.filter(line.rlike(LINE)).select(S.TRIP_ID, S.VEHICLE, ends.alias("ends")).dropDuplicates([S.TRIP_ID])
     )
     found = materialize(inside_any(lines.select(S.TRIP_ID, F.inline("ends")), catalog).select(S.TRIP_ID, "role", "_cand"))
     flows = lines.select(S.TRIP_ID, S.VEHICLE)

@@ -568,3 +568,34 @@ SELECT v AS vehicle__identification__id, row_number() OVER (PARTITION BY v ORDER
   d AS charging_duration, low AS energy_min, high AS energy_max
 FROM s
 """
+
+# Distances follow the haversine formula over neighbouring points of a line.
+_LINE_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_LINE_POINT = rf"\s*{_LINE_NUMBER}\s+{_LINE_NUMBER}\s*"
+TRIP_ENERGY_USE = f"""
+WITH t AS (
+  SELECT DISTINCT ON (trip_id) trip_id, vehicle__identification__id AS v,
+    {_epoch_ms(_strip('start_epoch'))} AS a, {_epoch_ms(_strip('end_epoch'))} AS b,
+    CASE WHEN regexp_full_match(linestring, '(?i)\\s*LINESTRING\\s*\\({_LINE_POINT}(,{_LINE_POINT})+\\)\\s*')
+      THEN list_transform(string_split(regexp_extract(linestring, '\\((.*)\\)', 1), ','),
+        lambda p: list_transform(string_split_regex(trim(p), '\\s+'), lambda n: radians(n::DOUBLE))) END AS p
+  FROM trip_records
+), m AS (
+  SELECT vehicle__identification__id AS v, {_epoch_ms(_strip('metadata__time__epoch'))} AS t,
+    max({_finite(_strip('vehicle__hv_battery__energy'))}) AS e
+  FROM readings WHERE vehicle__identification__id <> '' GROUP BY 1, 2
+  HAVING t IS NOT NULL AND e IS NOT NULL
+), j AS (
+  SELECT trip_id, count(m.t) AS moments, arg_min(e, m.t) AS energy_start, arg_max(e, m.t) AS energy_end
+  FROM t LEFT JOIN m ON t.v = m.v AND m.t BETWEEN t.a AND t.b GROUP BY 1
+), k AS (
+  SELECT trip_id, list_sum(list_transform(range(1, len(p)), lambda i: 2 * 6371 * asin(sqrt(
+    sin((p[i + 1][2] - p[i][2]) / 2) ** 2 + cos(p[i][2]) * cos(p[i + 1][2]) * sin((p[i + 1][1] - p[i][1]) / 2) ** 2)))) AS distance_km
+  FROM t
+)
+SELECT trip_id, moments, energy_start, energy_end,
+  CASE WHEN moments > 1 THEN energy_start - energy_end END AS energy_used, distance_km,
+  CASE WHEN distance_km > 0 AND moments > 1 THEN (energy_start - energy_end) / distance_km END AS energy_per_km
+FROM j JOIN k USING (trip_id)
+"""
+ORACLE_SQL["trip_energy_use"] = TRIP_ENERGY_USE

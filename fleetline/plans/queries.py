@@ -411,6 +411,18 @@ def trip_city_flows(spark, data_dir):
     return run(trips(spark, data_dir), catalog(spark, data_dir))
 
 
+def trip_energy_use(spark, data_dir):
+    from fleetline.plans.energy import trip_energy_use as run
+
+    return run(trips(spark, data_dir), readings(spark, data_dir))
+
+
+def boundary_overlap(spark, data_dir):
+    from fleetline.plans.overlaps import boundary_overlap as run
+
+    return run(catalog(spark, data_dir))
+
+
 def run_city_batches(spark, data_dir):
     from fleetline.plans.batches import run_city_batches as run
 
