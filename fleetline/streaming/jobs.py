@@ -12,6 +12,9 @@ Jobs whose state is an aggregate keep it in Spark's state store.  Jobs whose
 output needs ids or late-row rules that depend on file order use
 ``foreachBatch``: inside a batch, files are ordered by name, and small
 progress tables (one row per batch) carry totals from batch to batch.
+
+Reports that replace their predecessor are published in versions and read with
+``sources.versions.read_version``, so readers never find a half-written one.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from fleetline.operators.ids import number_rows, number_rows_counted
 from fleetline.operators.profile import int_stats, percent
 from fleetline.session import sized_broadcast
 from fleetline.sources import sinks
+from fleetline.sources.versions import publish
 
 DEFAULT_FILES_PER_BATCH = 64
 
@@ -73,10 +77,8 @@ def _read_progress(spark: SparkSession, path: str, schema: str, batch_id: int) -
 
 
 def _publish(output: str) -> Callable[[DataFrame, int], None]:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    return publish
+    """Publishes each batch's table as a version of its own; see ``sources.versions``."""
+    return lambda batch, batch_id: publish(batch, output, batch_id)
 
 
 # --- aggregates kept in the state store ---------------------------------------------
@@ -109,7 +111,7 @@ def coverage_report(stream: DataFrame, checkpoint: str, output: str) -> None:
     ]
     counted = stream.agg(*aggs)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def report(batch: DataFrame, batch_id: int) -> None:
         rows = F.array(*[
             F.struct(
                 F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column"),
@@ -117,12 +119,12 @@ def coverage_report(stream: DataFrame, checkpoint: str, output: str) -> None:
             )
             for i, c in enumerate(S.FEED_COLUMNS)
         ])
-        batch.select(F.inline(rows)).write.mode("overwrite").parquet(output)
+        publish(batch.select(F.inline(rows)), output, batch_id)
 
     run(
         counted.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(report)
     )
 
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from fleetline import schema as S
+from fleetline.sources.versions import read_version
 from fleetline.streaming import jobs as SJ
 
 COLUMNS = list(S.FEED_COLUMNS) + [S.SOURCE_FILE]
@@ -32,16 +33,16 @@ def test_city_counts_and_vehicles_from_csv_deliveries(spark):
 
     SJ.city_distribution(stream(), f"{work}/c1", f"{work}/cities")
     SJ.vehicle_count(stream(), f"{work}/c2", f"{work}/vehicles")
-    cities = {r[S.CITY]: r["count"] for r in spark.read.parquet(f"{work}/cities").collect()}
+    cities = {r[S.CITY]: r["count"] for r in read_version(spark, f"{work}/cities").collect()}
     assert cities == {"Linden": 3, "Fenwick": 1, "Greyhaven": 1}
-    assert spark.read.parquet(f"{work}/vehicles").first()["vehicles"] == 3
+    assert read_version(spark, f"{work}/vehicles").first()["vehicles"] == 3
     # a later delivery continues the counts
     _write(landing, "readings-20260301T02_a.csv", [("Fenwick", "v9")], 1_700_000_002)
     SJ.city_distribution(stream(), f"{work}/c1", f"{work}/cities")
     SJ.vehicle_count(stream(), f"{work}/c2", f"{work}/vehicles")
-    cities = {r[S.CITY]: r["count"] for r in spark.read.parquet(f"{work}/cities").collect()}
+    cities = {r[S.CITY]: r["count"] for r in read_version(spark, f"{work}/cities").collect()}
     assert cities == {"Linden": 3, "Fenwick": 2, "Greyhaven": 1}
-    assert spark.read.parquet(f"{work}/vehicles").first()["vehicles"] == 4
+    assert read_version(spark, f"{work}/vehicles").first()["vehicles"] == 4
 
 
 def _write_times(folder, name, rows, mtime):
