@@ -8,8 +8,9 @@ containment is a crossing-number test over the edges near the point:
 * a horizontal ray towards +x crosses edge (x1, y1)-(x2, y2) when
   y1 <= y < y2 and the point lies left of the edge, or y2 <= y < y1 and it
   lies right of it;
-* the point is inside when it is on no edge and the crossings over all rings
-  of all parts are odd, which handles holes and multi-part boundaries.
+* the point is inside a polygon when it is on none of its edges and the
+  crossings over all its rings are odd, which handles holes; it is inside a
+  boundary when it is inside one of its polygons, which may overlap.
 """
 
 from __future__ import annotations

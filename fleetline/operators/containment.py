@@ -4,7 +4,7 @@ The catalog is turned into three small side tables:
 
 * ``meta``  - one row per usable entry with its bounding box;
 * ``bands`` - per entry and latitude band (1/64 degree), the edges whose
-  latitude range touches the band, as an array;
+  latitude range touches the band, as one array for each polygon;
 * ``cells`` - per 1/4-degree grid cell, the entries whose bounding box
   covers it, to find candidate boundaries for a point without comparing it
   with every entry.
@@ -67,8 +67,10 @@ def build_index(catalog: DataFrame) -> BoundaryIndex:
             "_b_band",
             F.explode(F.sequence(_band(F.least("y1", "y2")), _band(F.greatest("y1", "y2")))),
         )
-        .groupBy(F.col(S.BOUNDARY_NAME).alias("_e_name"), "_b_band")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("_b_edges"))
+        .groupBy(F.col(S.BOUNDARY_NAME).alias("_e_name"), "_b_band", "polygon")
+        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("_edges"))
+        .groupBy("_e_name", "_b_band")
+        .agg(F.collect_list("_edges").alias("_b_polygons"))
     )
     cells = (
         meta.withColumn(
@@ -95,7 +97,7 @@ def test_named(df: DataFrame, name_col: str, index: BoundaryIndex) -> DataFrame:
     """Adds ``_has_boundary`` and ``_inside`` for the entry named by ``name_col``.
 
     ``df`` must carry ``_x`` and ``_y``.  ``_inside`` is true only when the
-    point is strictly inside the named usable entry.
+    point is strictly inside a polygon of the named usable entry.
     """
     meta = sized_broadcast(index.meta)
     bands = sized_broadcast(index.bands)
@@ -112,14 +114,14 @@ def test_named(df: DataFrame, name_col: str, index: BoundaryIndex) -> DataFrame:
         & (y > F.col("_b_ymin")) & (y < F.col("_b_ymax"))
     )
     inside = F.coalesce(
-        in_box & F.col("_b_edges").isNotNull() & geo.strictly_inside("_b_edges", x, y),
+        in_box & F.exists("_b_polygons", lambda edges: geo.strictly_inside(edges, x, y)),
         F.lit(False),
     )
     return (
         j.withColumn("_has_boundary", F.col("_b_name").isNotNull())
         .withColumn("_inside", inside)
         .drop("_b_name", "_b_xmin", "_b_xmax", "_b_ymin", "_b_ymax", "_band",
-              "_e_name", "_b_band", "_b_edges")
+              "_e_name", "_b_band", "_b_polygons")
     )
 
 
@@ -134,17 +136,16 @@ def candidates(df: DataFrame, index: BoundaryIndex) -> DataFrame:
     )
 
 
-def inside_any(df: DataFrame, catalog: DataFrame) -> DataFrame:
+def inside_any(df: DataFrame, index: BoundaryIndex) -> DataFrame:
     """Pairs (row, entry name ``_cand``) for every usable entry strictly containing the row."""
-    index = build_index(catalog)
     pts = point_columns(df).filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     tested = test_named(candidates(pts, index), "_cand", index)
     return tested.filter(F.col("_inside")).drop("_has_boundary", "_inside")
 
 
-def usable_names(catalog: DataFrame) -> DataFrame:
+def usable_names(index: BoundaryIndex) -> DataFrame:
     """Names of the usable entries (one row each)."""
-    return build_index(catalog).meta.select(F.col("_b_name").alias(S.BOUNDARY_NAME))
+    return index.meta.select(F.col("_b_name").alias(S.BOUNDARY_NAME))
 
 
 def valid_coordinates(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from fleetline.operators.matching import match_targets
 from fleetline.operators.profile import share
 from fleetline.session import sized_broadcast
 from fleetline.sources import sinks
+from fleetline.sources.boundaries import parse_catalog, usable
 from fleetline.sources.targets import parse_city_specs, target_list
 
 
@@ -29,13 +30,14 @@ def match_boundaries(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def boundary_retention(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per usable entry: rows of the whole feed strictly inside it, and their share."""
-    inside = C.inside_any(readings.select(S.LAT, S.LON), catalog)
+    index = C.build_index(catalog)
+    inside = C.inside_any(readings.select(S.LAT, S.LON), index)
     counts = inside.groupBy(F.col("_cand").alias(S.BOUNDARY_NAME)).agg(
         F.count(F.lit(1)).alias("inside_rows")
     )
     total = readings.agg(F.count(F.lit(1))).scalar()
     return (
-        C.usable_names(catalog)
+        C.usable_names(index)
         .join(counts, S.BOUNDARY_NAME, "left")
         .select(
             S.BOUNDARY_NAME,
@@ -48,13 +50,14 @@ def boundary_retention(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def boundary_city_crosscheck(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per usable entry: rows inside it and how many of them name another or no city."""
-    inside = C.inside_any(readings.select(S.CITY, S.LAT, S.LON), catalog)
+    index = C.build_index(catalog)
+    inside = C.inside_any(readings.select(S.CITY, S.LAT, S.LON), index)
     stripped = java_strip(S.CITY)
     mismatch = stripped.isNull() | ~ends_with_ci(stripped, F.col("_cand"))
     counts = inside.groupBy(F.col("_cand").alias(S.BOUNDARY_NAME)).agg(
         F.count(F.lit(1)).alias("inside_rows"), F.count_if(mismatch).alias("mismatched_rows")
     )
-    return C.usable_names(catalog).join(counts, S.BOUNDARY_NAME, "left").select(
+    return C.usable_names(index).join(counts, S.BOUNDARY_NAME, "left").select(
         S.BOUNDARY_NAME,
         F.coalesce("inside_rows", F.lit(0)).cast("long").alias("inside_rows"),
         F.coalesce("mismatched_rows", F.lit(0)).cast("long").alias("mismatched_rows"),
@@ -97,10 +100,10 @@ def unmatched_targets(readings: DataFrame, catalog: DataFrame, target_lists: Dat
     keyed = targets.select(F.col("_tid").alias(S.LIST_ORD), "city", "state")
     tagged, _ = match_targets(readings.select(S.CITY, S.STATE), keyed)
     counts = tagged.groupBy(F.col("target_ord").alias("_tid")).agg(F.count(F.lit(1)).alias("rows"))
-    usable = C.usable_names(catalog).select(F.col(S.BOUNDARY_NAME).alias("_u"))
+    names = usable(parse_catalog(catalog)).select(F.col(S.BOUNDARY_NAME).alias("_u"))
     out = (
         targets.join(counts, "_tid", "left")
-        .join(sized_broadcast(usable), F.col("city") == F.col("_u"), "left")
+        .join(sized_broadcast(names), F.col("city") == F.col("_u"), "left")
         .select(
             S.LIST_NAME, S.LIST_ORD,
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.functions.lines import LINE, NUMBER
 from fleetline.functions.numbers import present
-from fleetline.operators.containment import inside_any
+from fleetline.operators.containment import build_index, inside_any
 from fleetline.session import materialize
 
 
@@ -30,7 +30,7 @@ def trip_city_flows(trips: DataFrame, catalog: DataFrame) -> DataFrame:
     lines = materialize(
         trips.filter(line.rlike(LINE)).select(S.TRIP_ID, S.VEHICLE, ends.alias("ends")).dropDuplicates([S.TRIP_ID])
     )
-    found = materialize(inside_any(lines.select(S.TRIP_ID, F.inline("ends")), catalog).select(S.TRIP_ID, "role", "_cand"))
+    found = materialize(inside_any(lines.select(S.TRIP_ID, F.inline("ends")), build_index(catalog)).select(S.TRIP_ID, "role", "_cand"))
     flows = lines.select(S.TRIP_ID, S.VEHICLE)
     for role in ("origin", "destination"):
         flows = flows.join(found.filter(F.col("role") == role).select(S.TRIP_ID, F.col("_cand").alias(role)), S.TRIP_ID, "left")

@@ -196,8 +196,7 @@ def _validation_targets(target_lists: DataFrame, list_name: str) -> DataFrame:
     return target_list(target_lists, list_name).withColumn("state", F.lit(""))
 
 
-def _check_targets(tagged: DataFrame, catalog: DataFrame, name_col: str) -> DataFrame:
-    index = C.build_index(catalog)
+def _check_targets(tagged: DataFrame, index: C.BoundaryIndex, name_col: str) -> DataFrame:
     return C.test_named(C.point_columns(tagged), name_col, index)
 
 
@@ -209,8 +208,9 @@ def validate_cities(
     """Each listed city against its own boundary; kept rows numbered per city."""
     targets = _validation_targets(target_lists, list_name)
     # Match and test once: the report and the numbering read the same rows.
-    tested = checkpoint_frame(_check_targets(match_targets(readings, targets)[0], catalog, "target_city"))
-    usable = C.usable_names(catalog).select(F.col(S.BOUNDARY_NAME).alias("_u"))
+    index = C.build_index(catalog)
+    tested = checkpoint_frame(_check_targets(match_targets(readings, targets)[0], index, "target_city"))
+    usable = C.usable_names(index).select(F.col(S.BOUNDARY_NAME).alias("_u"))
     summary = (
         tested.groupBy(F.col("target_ord").alias(S.LIST_ORD))
         .agg(F.count(F.lit(1)).alias("input_rows"), F.count_if("_inside").alias("kept_rows"))
@@ -251,10 +251,11 @@ def extract_and_validate_cities(
     ext = extract_cities(
         readings, target_lists, list_name, extract_output, start, gap, shards, materialize
     )
-    tested = _check_targets(ext.frame, catalog, "target_city")
+    index = C.build_index(catalog)
+    tested = _check_targets(ext.frame, index, "target_city")
     kept = tested.filter("_inside").drop("_x", "_y", "_has_boundary", "_inside")
     targets = target_list(target_lists, list_name)
-    usable = C.usable_names(catalog).select(F.col(S.BOUNDARY_NAME).alias("_u"))
+    usable = C.usable_names(index).select(F.col(S.BOUNDARY_NAME).alias("_u"))
     summary = tested.groupBy(F.col("target_ord").alias(S.LIST_ORD)).agg(
         F.count(F.lit(1)).alias("extracted"), F.count_if("_inside").alias("kept")
     )

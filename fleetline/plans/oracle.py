@@ -371,24 +371,29 @@ ORACLE_SQL["unmatched_targets"] = (
 )
 
 
+def _inside_polygon(point: str) -> str:
+    """Whether a point is strictly inside one polygon, over the edges ``e`` of that polygon."""
+    cross = f"((e.x2 - e.x1) * ({point}.y - e.y1) - (e.y2 - e.y1) * ({point}.x - e.x1))"
+    return (
+        f"sum(CASE WHEN (e.y1 <= {point}.y AND {point}.y < e.y2 AND {cross} > 0) "
+        f"OR (e.y2 <= {point}.y AND {point}.y < e.y1 AND {cross} < 0) THEN 1 ELSE 0 END) % 2 = 1 "
+        f"AND NOT bool_or({cross} = 0 AND {point}.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+        f"AND {point}.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"
+    )
+
+
 def _containment(name_expr: str) -> str:
     """Readings numbered by rid, with has_boundary and inside for the entry named by name_expr."""
-    cross = "((e.x2 - e.x1) * (r.y - e.y1) - (e.y2 - e.y1) * (r.x - e.x1))"
     return (
         "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
         "names AS (SELECT DISTINCT name FROM e), "
         "r AS (SELECT *, row_number() OVER () AS rid, "
         f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x, "
         f"{name_expr} AS bname FROM readings), "
-        "h AS (SELECT r.rid, "
-        f"sum(CASE WHEN (e.y1 <= r.y AND r.y < e.y2 AND {cross} > 0) OR (e.y2 <= r.y AND r.y < e.y1 AND {cross} < 0) "
-        "THEN 1 ELSE 0 END) AS crossings, "
-        f"bool_or({cross} = 0 AND r.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
-        "AND r.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge "
-        "FROM r JOIN e ON e.name = r.bname WHERE isfinite(r.x) AND isfinite(r.y) GROUP BY r.rid) "
+        f"h AS (SELECT DISTINCT rid FROM (SELECT r.rid, {_inside_polygon('r')} AS ins "
+        "FROM r JOIN e ON e.name = r.bname WHERE isfinite(r.x) AND isfinite(r.y) GROUP BY r.rid, e.polygon) WHERE ins) "
         "SELECT r.*, coalesce(r.bname IN (SELECT name FROM names), false) AS has_b, "
-        "coalesce(h.crossings % 2 = 1 AND NOT h.on_edge, false) AS ins "
-        "FROM r LEFT JOIN h USING (rid)"
+        "h.rid IS NOT NULL AS ins FROM r LEFT JOIN h ON h.rid = r.rid"
     )
 
 
@@ -406,7 +411,6 @@ ORACLE_SQL["points_in_boundary"] = (
 
 def _inside_any() -> str:
     """(rid, name) for every reading strictly inside every usable entry, plus the reading's city."""
-    cross = "((e.x2 - e.x1) * (r.y - e.y1) - (e.y2 - e.y1) * (r.x - e.x1))"
     return (
         "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
         "bb AS (SELECT name, min(least(x1, x2)) AS xmin, max(greatest(x1, x2)) AS xmax, "
@@ -416,14 +420,9 @@ def _inside_any() -> str:
         "FROM readings), "
         "c AS (SELECT r.rid, bb.name FROM r JOIN bb ON isfinite(r.x) AND isfinite(r.y) "
         "AND r.x > bb.xmin AND r.x < bb.xmax AND r.y > bb.ymin AND r.y < bb.ymax), "
-        "h AS (SELECT c.rid, c.name, any_value(r.city) AS city, "
-        f"sum(CASE WHEN (e.y1 <= r.y AND r.y < e.y2 AND {cross} > 0) OR (e.y2 <= r.y AND r.y < e.y1 AND {cross} < 0) "
-        "THEN 1 ELSE 0 END) AS crossings, "
-        f"bool_or({cross} = 0 AND r.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
-        "AND r.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge "
-        "FROM c JOIN r USING (rid) JOIN e ON e.name = c.name GROUP BY c.rid, c.name) "
-        "SELECT bb.name, h.rid, h.city FROM bb LEFT JOIN h ON h.name = bb.name "
-        "AND h.crossings % 2 = 1 AND NOT h.on_edge"
+        f"h AS (SELECT DISTINCT rid, name, city FROM (SELECT c.rid, c.name, any_value(r.city) AS city, {_inside_polygon('r')} AS ins "
+        "FROM c JOIN r USING (rid) JOIN e ON e.name = c.name GROUP BY c.rid, c.name, e.polygon) WHERE ins) "
+        "SELECT bb.name, h.rid, h.city FROM bb LEFT JOIN h ON h.name = bb.name"
     )
 
 
@@ -441,7 +440,6 @@ ORACLE_SQL["boundary_city_crosscheck"] = (
 
 
 def _validation_report(list_name: str) -> str:
-    cross = "((e.x2 - e.x1) * (m.y - e.y1) - (e.y2 - e.y1) * (m.x - e.x1))"
     return (
         "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
         "names AS (SELECT DISTINCT name FROM e), "
@@ -450,12 +448,8 @@ def _validation_report(list_name: str) -> str:
         f"{_java_double('location__latitude__value')} AS y, {_java_double('location__longitude__value')} AS x "
         "FROM readings), "
         f"m AS (SELECT t.ord, t.city, r.* FROM t JOIN r ON {_ends_ci(_strip('r.c'), 't.city')} AND r.s IS NOT NULL), "
-        "h AS (SELECT m.ord, m.rid, "
-        f"sum(CASE WHEN (e.y1 <= m.y AND m.y < e.y2 AND {cross} > 0) OR (e.y2 <= m.y AND m.y < e.y1 AND {cross} < 0) "
-        "THEN 1 ELSE 0 END) % 2 = 1 "
-        f"AND NOT bool_or({cross} = 0 AND m.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
-        "AND m.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS kept "
-        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.ord, m.rid), "
+        f"h AS (SELECT ord, rid, bool_or(kept) AS kept FROM (SELECT m.ord, m.rid, {_inside_polygon('m')} AS kept "
+        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.ord, m.rid, e.polygon) GROUP BY ord, rid), "
         "agg AS (SELECT t.ord, t.city, count(m.rid)::BIGINT AS input_rows, "
         "count(h.rid) FILTER (WHERE h.kept)::BIGINT AS kept_rows "
         "FROM t LEFT JOIN m ON m.ord = t.ord LEFT JOIN h ON h.ord = m.ord AND h.rid = m.rid GROUP BY t.ord, t.city) "
@@ -469,7 +463,6 @@ ORACLE_SQL["validate_cities"] = _validation_report("validate_high")
 
 
 def _rejects(list_name: str) -> str:
-    cross = "((e.x2 - e.x1) * (m.y - e.y1) - (e.y2 - e.y1) * (m.x - e.x1))"
     return (
         "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
         "names AS (SELECT DISTINCT name FROM e), "
@@ -479,12 +472,8 @@ def _rejects(list_name: str) -> str:
         "FROM readings), "
         "m AS (SELECT t.ord AS list_ord, t.city, r.* FROM t JOIN r ON "
         f"{_ends_ci(_strip('r.location__city__name'), 't.city')} AND r.location__state__name IS NOT NULL), "
-        "h AS (SELECT m.list_ord, m.rid, "
-        f"sum(CASE WHEN (e.y1 <= m.y AND m.y < e.y2 AND {cross} > 0) OR (e.y2 <= m.y AND m.y < e.y1 AND {cross} < 0) "
-        "THEN 1 ELSE 0 END) % 2 = 1 "
-        f"AND NOT bool_or({cross} = 0 AND m.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
-        "AND m.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS kept "
-        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.list_ord, m.rid), "
+        f"h AS (SELECT list_ord, rid, bool_or(kept) AS kept FROM (SELECT m.list_ord, m.rid, {_inside_polygon('m')} AS kept "
+        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.list_ord, m.rid, e.polygon) GROUP BY list_ord, rid), "
         "z AS (SELECT m.*, CASE WHEN m.city NOT IN (SELECT name FROM names) THEN 'no_boundary' "
         "WHEN m.x IS NULL OR m.y IS NULL THEN 'bad_coordinates' "
         "WHEN NOT coalesce(h.kept, false) THEN 'outside' END AS reason "
@@ -497,7 +486,6 @@ ORACLE_SQL["boundary_rejects"] = _rejects("validate_high")
 
 
 def _extract_validate_report(list_name: str, start: int) -> str:
-    cross = "((e.x2 - e.x1) * (m.y - e.y1) - (e.y2 - e.y1) * (m.x - e.x1))"
     return (
         "WITH e AS (" + ORACLE_SQL["boundary_edges"] + "), "
         "names AS (SELECT DISTINCT name FROM e), "
@@ -507,12 +495,8 @@ def _extract_validate_report(list_name: str, start: int) -> str:
         "FROM readings), "
         f"m AS (SELECT t.ord, t.city, r.* FROM t JOIN r ON {_ends_ci(_strip('r.c'), 't.city')} "
         f"AND {_ends_ci(_strip('r.s'), 't.state')}), "
-        "h AS (SELECT m.ord, m.rid, "
-        f"sum(CASE WHEN (e.y1 <= m.y AND m.y < e.y2 AND {cross} > 0) OR (e.y2 <= m.y AND m.y < e.y1 AND {cross} < 0) "
-        "THEN 1 ELSE 0 END) % 2 = 1 "
-        f"AND NOT bool_or({cross} = 0 AND m.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
-        "AND m.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS kept "
-        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.ord, m.rid), "
+        f"h AS (SELECT ord, rid, bool_or(kept) AS kept FROM (SELECT m.ord, m.rid, {_inside_polygon('m')} AS kept "
+        "FROM m JOIN e ON e.name = m.city WHERE isfinite(m.x) AND isfinite(m.y) GROUP BY m.ord, m.rid, e.polygon) GROUP BY ord, rid), "
         "agg AS (SELECT t.ord, t.city, t.state, count(m.rid)::BIGINT AS extracted, "
         "count(h.rid) FILTER (WHERE h.kept)::BIGINT AS kept "
         "FROM t LEFT JOIN m ON m.ord = t.ord LEFT JOIN h ON h.ord = m.ord AND h.rid = m.rid "

@@ -53,3 +53,14 @@ def test_circles(spark):
     lens = 2 * math.acos(0.5) - math.sqrt(3) / 2
     assert found == {("x", 1, "y", 1): pytest.approx(lens, rel=2e-5)}
     assert boundary_overlap(spark.createDataFrame([], "name string, wkt string")).count() == 0
+
+
+def test_point_in_two_parts_is_inside(spark):
+    from fleetline import schema as S
+    from fleetline.operators import containment as C
+
+    catalog = spark.createDataFrame([("a", f"MULTIPOLYGON (({square(0, 0, 2)}), ({square(1, 1, 2)}))")], "name string, wkt string")
+    points = [("1.5", "1.5"), ("0.5", "0.5"), ("2.5", "2.5"), ("2.5", "0.5"), ("1", "1.5"), ("2", "0.5")]
+    readings = spark.createDataFrame(points, f"{S.LON} string, {S.LAT} string")
+    inside = C.inside_any(readings, C.build_index(catalog)).select(S.LON, S.LAT).collect()
+    assert {tuple(r) for r in inside} == {("1.5", "1.5"), ("0.5", "0.5"), ("2.5", "2.5"), ("1", "1.5")}
