@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from fleetline.llm.tokens import row_slices
 
 # Words, and pairs of pieces, that a process remembers; it starts anew beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+# Text bytes encoded at once inside a task.
+TEXT_BYTES = 4 << 20
 # Longer words are encoded each time, so that memory stays bounded.
 LONGEST_REMEMBERED = 64
 
@@ -238,7 +240,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(model_path)
         for batch in batches:
-            for rows in row_slices(batch, 1):
+            for rows in row_slices(batch, 1, TEXT_BYTES):
                 ids, bounds = encoder.encode(rows.column(1))
                 if end_id is not None:
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -8,6 +8,7 @@ distinct word is encoded once, and the ids are put back by position with Arrow's
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,6 +49,14 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on and serve later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def row_slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch whose texts hold about ``max_bytes``; one row at least."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
@@ -58,6 +67,7 @@ def row_slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES)
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def encode_distinct(tokenizer, words: pa.Array, chunk: int = 8192) -> pa.ListArray:
