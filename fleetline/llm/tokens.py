@@ -21,6 +21,9 @@ from pyspark.sql import SparkSession
 # Text bytes handled at once inside a task; one longer text is handled alone.
 SLICE_BYTES = 12 << 20
 
+# Bytes of a Parquet row group of texts; a task that writes holds one in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Let batches of texts between Spark and Python hold ``SLICE_BYTES``, not 64 MB, unless the session says less.
@@ -32,6 +35,13 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, f"{SLICE_BYTES}b")
 
 
+def limit_row_groups(spark: SparkSession) -> None:
+    """Let tables of texts be written in row groups of ``ROW_GROUP_BYTES``, not 128 MB, unless the session names a size."""
+    setting = "parquet.block.size"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(ROW_GROUP_BYTES))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
