@@ -10,33 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.llm import exact_dedup, language, near_dedup, packing, secrets
-from fleetline.llm.tokens import limit_batches, tokenizer_file
+from fleetline.llm.tokens import limit_batches, limit_row_groups, tokenizer_file
 from fleetline.session import scratch_path, share_package
 
 
+def _limit_memory(spark: SparkSession) -> None:
+    """Bound the texts that a task holds, on their way to Python and into a file."""
+    limit_batches(spark)
+    limit_row_groups(spark)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; dictionaries come from the labelled ones."""
     share_package(spark)
-    limit_batches(spark)
+    _limit_memory(spark)
     return language.drop_unidentified(docs, language.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
+    _limit_memory(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     share_package(spark)
-    limit_batches(spark)
+    _limit_memory(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
     share_package(spark)
-    limit_batches(spark)
+    _limit_memory(spark)
     clean = secrets.redact_secrets(docs)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
@@ -44,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 4096 tokens."""
     share_package(spark)
-    limit_batches(spark)
+    _limit_memory(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
