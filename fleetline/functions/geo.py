@@ -97,20 +97,74 @@ def ring_edges(ring) -> Column:
     )
 
 
-def _cross(e, x, y) -> Column:
-    # Twice the signed area of (edge start, edge end, point): > 0 left of edge.
-    return (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
+# Relative rounding error of the double result of ``_side``, with room to spare: (3 + 16 u) u with u = 2^-53.
+_ROUNDING = (3.0 + 16.0 * 2.0**-53) * 2.0**-53
+# Cuts a double into two halves of at most 26 bits, whose products are exact.
+_HALVES = 2.0**27 + 1.0
+
+
+def _exact_product(a: Column, b: Column) -> Column:
+    """array of two doubles whose exact sum is a * b."""
+
+    def upper(v: Column) -> Column:
+        return v * _HALVES - (v * _HALVES - v)
+
+    a1, b1 = upper(a), upper(b)
+    a2, b2 = a - a1, b - b1
+    return F.array(a * b, a2 * b2 - (((a * b - a1 * b1) - a2 * b1) - a1 * b2))
+
+
+def _sign_of_sum(terms: Column) -> Column:
+    """A double with the sign of the exact sum of an array of doubles.
+
+    The sum is kept as an array of doubles that don't overlap, smallest first, so its last
+    one that isn't zero has the sign of the whole.
+    """
+    none = F.array().cast("array<double>")
+
+    def carry(state: Column, part: Column) -> Column:
+        high = state["high"]
+        total = high + part
+        rest = (high - (total - (total - high))) + (part - (total - high))
+        low = F.when(rest == 0, state["low"]).otherwise(F.concat(state["low"], F.array(rest)))
+        return F.struct(total.alias("high"), low.alias("low"))
+
+    def add(parts: Column, term: Column) -> Column:
+        start = F.struct(term.alias("high"), none.alias("low"))
+        return F.aggregate(parts, start, carry, lambda s: F.concat(s["low"], F.array(s["high"])))
+
+    return F.aggregate(terms, none, add, lambda parts: F.aggregate(parts, F.lit(0.0), lambda s, p: F.when(p == 0, s).otherwise(p)))
+
+
+def _side(e, x, y) -> Column:
+    """Which side of an edge a point is on: > 0 left, < 0 right, 0 exactly on its line.
+
+    The double result counts where it exceeds its own rounding error.  Only for points
+    nearer to the line is the sign found with exact arithmetic.
+    """
+    left = (e["x2"] - e["x1"]) * (y - e["y1"])
+    right = (e["y2"] - e["y1"]) * (x - e["x1"])
+    products = F.array(
+        *[
+            F.struct(a.alias("a"), b.alias("b"))
+            for a, b in (
+                (e["x1"], e["y2"]), (-e["x2"], e["y1"]), (e["x2"], y), (-x, e["y2"]), (x, e["y1"]), (-e["x1"], y),
+            )
+        ]
+    )
+    exact = _sign_of_sum(F.flatten(F.transform(products, lambda p: _exact_product(p["a"], p["b"]))))
+    return F.when(F.abs(left - right) >= (F.abs(left) + F.abs(right)) * _ROUNDING, left - right).otherwise(exact)
 
 
 def on_any_edge(edges, x, y) -> Column:
     """True when the point lies on one of the edges (vertices included)."""
     return F.exists(
         _col(edges),
-        lambda e: (_cross(e, x, y) == 0)
-        & (x >= F.least(e["x1"], e["x2"]))
+        lambda e: (x >= F.least(e["x1"], e["x2"]))
         & (x <= F.greatest(e["x1"], e["x2"]))
         & (y >= F.least(e["y1"], e["y2"]))
-        & (y <= F.greatest(e["y1"], e["y2"])),
+        & (y <= F.greatest(e["y1"], e["y2"]))
+        & (_side(e, x, y) == 0),
     )
 
 
@@ -119,8 +173,8 @@ def crossings(edges, x, y) -> Column:
     return F.size(
         F.filter(
             _col(edges),
-            lambda e: ((e["y1"] <= y) & (y < e["y2"]) & (_cross(e, x, y) > 0))
-            | ((e["y2"] <= y) & (y < e["y1"]) & (_cross(e, x, y) < 0)),
+            lambda e: ((e["y1"] <= y) & (y < e["y2"]) & (_side(e, x, y) > 0))
+            | ((e["y2"] <= y) & (y < e["y1"]) & (_side(e, x, y) < 0)),
         )
     )
 

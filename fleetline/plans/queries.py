@@ -423,6 +423,18 @@ def boundary_overlap(spark, data_dir):
     return run(catalog(spark, data_dir))
 
 
+def simplify_trip_lines(spark, data_dir):
+    from fleetline.plans.simplify import simplify_trip_lines as run
+
+    return run(spread_scan(trips(spark, data_dir))[0])
+
+
+def target_near_misses(spark, data_dir):
+    from fleetline.plans.near_misses import target_near_misses as run
+
+    return run(readings(spark, data_dir), target_lists(spark, data_dir), [EXTRACT_FIRST, EXTRACT_SECOND])
+
+
 def run_city_batches(spark, data_dir):
     from fleetline.plans.batches import run_city_batches as run
 
