@@ -583,3 +583,15 @@ SELECT trip_id, moments, energy_start, energy_end,
 FROM j JOIN k USING (trip_id)
 """
 ORACLE_SQL["trip_energy_use"] = TRIP_ENERGY_USE
+
+READINGS_BY_DAY = f"""
+WITH r AS (
+  SELECT * EXCLUDE (source_file), min(source_file) AS f FROM readings GROUP BY ALL
+), d AS (
+  SELECT *, make_timestamp({_epoch_ms(_strip('metadata__time__epoch'))} * 1000)::DATE AS day FROM r
+)
+SELECT day, count(*)::BIGINT AS readings, count(DISTINCT nullif(vehicle__identification__id, ''))::BIGINT AS vehicles,
+  min(f) AS first_file, max(f) AS last_file
+FROM d GROUP BY day
+"""
+ORACLE_SQL["publish_readings_by_day"] = READINGS_BY_DAY

@@ -435,6 +435,16 @@ def target_near_misses(spark, data_dir):
     return run(readings(spark, data_dir), target_lists(spark, data_dir), [EXTRACT_FIRST, EXTRACT_SECOND])
 
 
+def publish_readings_by_day(spark, data_dir):
+    """Publishes all delivery files to a new table and reports its days."""
+    from fleetline.session import scratch_path
+    from fleetline.sources import days
+
+    folder = scratch_path(spark, "readings-by-day")
+    days.publish_by_day(readings(spark, data_dir), folder)
+    return days.day_report(days.read_by_day(spark, folder))
+
+
 def run_city_batches(spark, data_dir):
     from fleetline.plans.batches import run_city_batches as run
 
