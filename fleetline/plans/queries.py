@@ -445,6 +445,16 @@ def publish_readings_by_day(spark, data_dir):
     return days.day_report(days.read_by_day(spark, folder))
 
 
+def active_vehicles(spark, data_dir):
+    """Keeps partial results of all delivery files in a new folder and reports from them."""
+    from fleetline.plans import activity
+    from fleetline.session import scratch_path
+
+    folder = scratch_path(spark, "activity")
+    activity.update_activity(readings(spark, data_dir), folder)
+    return activity.active_vehicles(spark, folder)
+
+
 def run_city_batches(spark, data_dir):
     from fleetline.plans.batches import run_city_batches as run
 
