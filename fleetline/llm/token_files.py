@@ -167,5 +167,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     )
                 file.close()
 
-    spread = based.select("path", "base").repartition("path")
+    # with a number, as Spark would merge the short list of files into one task
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = based.select("path", "base").repartition(tasks, "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
