@@ -1,9 +1,13 @@
 """Feeds are dealt into more tasks and files as they grow."""
 
+import glob
+
 from pyspark.sql import functions as F
 
+from fleetline import schema as S
 from fleetline import session
 from fleetline.operators.ids import number_rows_ordered
+from fleetline.plans import jobs as J
 
 
 def test_ordered_ids_take_more_ranges_for_more_rows(spark, monkeypatch):
@@ -11,3 +15,16 @@ def test_ordered_ids_take_more_ranges_for_more_rows(spark, monkeypatch):
     got = number_rows_ordered(spark.range(1000).repartition(2), 1, ["id"])
     assert got.rdd.getNumPartitions() >= 50
     assert got.filter(F.col("node_id") != F.col("id") + 1).count() == 0
+
+
+def test_large_target_gets_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(J, "ROWS_PER_TASK", 20)
+    values = {S.CITY: F.lit("Linden"), S.STATE: F.lit("Kansas"), S.VEHICLE: (F.col("id") % 50).cast("string")}
+    readings = spark.range(200).select(*[values.get(c, F.lit("x")).alias(c) for c in S.FEED_COLUMNS])
+    targets = spark.createDataFrame([("l", 1, "Linden;Kansas")], "list_name string, ord int, spec string")
+    J.extract_cities(readings, targets, "l", f"{tmp_path}/out", 100)
+    files = glob.glob(f"{tmp_path}/out/*/*/*.csv")
+    assert 1 < len(files) <= 10
+    written = spark.read.option("header", True).csv(files).withColumn("_file", F.input_file_name())
+    assert written.count() == 200
+    assert written.groupBy(S.VEHICLE).agg(F.count_distinct("_file").alias("n")).filter("n > 1").count() == 0
