@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline import session
 from fleetline.operators.ids import number_rows_ordered
+from fleetline.operators import matching
 from fleetline.plans import jobs as J
+from fleetline.streaming import jobs as SJ
 
 
 def test_ordered_ids_take_more_ranges_for_more_rows(spark, monkeypatch):
@@ -28,3 +30,24 @@ def test_large_target_gets_several_files(spark, tmp_path, monkeypatch):
     written = spark.read.option("header", True).csv(files).withColumn("_file", F.input_file_name())
     assert written.count() == 200
     assert written.groupBy(S.VEHICLE).agg(F.count_distinct("_file").alias("n")).filter("n > 1").count() == 0
+
+
+def test_streamed_extraction_matches_each_reading_once(spark, tmp_path, monkeypatch):
+    columns = [*S.FEED_COLUMNS, S.SOURCE_FILE]
+    values = {S.CITY: F.lit("Linden"), S.STATE: F.lit("Kansas"), S.VEHICLE: F.col("id").cast("string")}
+    spark.range(30).select(*[values.get(c, F.lit("x")).alias(c) for c in columns]).write.parquet(f"{tmp_path}/in")
+    targets = spark.createDataFrame([(1, "Linden", "Kansas")], "ord int, city string, state string")
+    seen, match = spark.sparkContext.accumulator(0), matching.match_targets
+
+    @F.udf("string")
+    def counted(city):
+        seen.add(1)
+        return city
+
+    counted = counted.asNondeterministic()
+    monkeypatch.setattr(matching, "match_targets", lambda rows, to: match(rows.withColumn(S.CITY, counted(S.CITY)), to))
+    stream = SJ.delivery_stream(spark, f"{tmp_path}/in", columns, "parquet")
+    SJ.extract_cities(stream, targets, f"{tmp_path}/ckpt", f"{tmp_path}/out", 5)
+    written = spark.read.option("header", True).csv(f"{tmp_path}/out")
+    assert sorted(int(r[0]) for r in written.select(S.NODE_ID).collect()) == list(range(5, 35))
+    assert seen.value == 30
