@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetline import schema as S
 from fleetline.functions.numbers import epoch_millis
 from fleetline.functions.text import java_strip
-from fleetline.session import store
+from fleetline.session import ROWS_PER_TASK, store
 from fleetline.sources.versions import current_version, publish, read_version
 
 # Key and folder name of the readings without a valid time.
@@ -49,6 +49,43 @@ def read_by_day(spark: SparkSession, folder: str, version: int | None = None) ->
     return found
 
 
+def _write_new(rows: DataFrame, order: list[str], path: str) -> list[str]:
+    """Write delivered rows without copies where nothing was published before; returns their days.
+
+    Rows move once: copies meet in the same slice of their day, and each slice becomes a file.
+    """
+    columns = [c for c in order if c != S.SOURCE_FILE]
+    # One row for each day: a small table.
+    sizes = {r["_day"]: r["count"] for r in rows.groupBy("_day").count().collect()}
+    if not sizes:
+        return []
+    slices = -(-max(sizes.values()) // ROWS_PER_TASK)
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, -(-sum(sizes.values()) // ROWS_PER_TASK))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*columns), F.lit(slices))).repartition(tasks, "_day", "_slice")
+    merged = sliced.groupBy("_day", "_slice", *columns).agg(F.min(S.SOURCE_FILE).alias(S.SOURCE_FILE))
+    merged.select("_day", *order).write.partitionBy("_day").parquet(path)
+    return sorted(sizes)
+
+
+def _write_changed(rows: DataFrame, order: list[str], path: str) -> list[str]:
+    """Merge delivered rows with published ones and write the days that change; returns these days.
+
+    ``_before`` is the file name that a published row has, null for delivered rows.
+    """
+    columns = [c for c in order if c != S.SOURCE_FILE]
+    merged = store(
+        rows.groupBy("_day", *columns).agg(F.min(S.SOURCE_FILE).alias(S.SOURCE_FILE), F.max("_before").alias("_before"))
+    )
+    news = merged.filter(~F.col("_before").eqNullSafe(F.col(S.SOURCE_FILE)))
+    changed = sorted(r[0] for r in news.select("_day").distinct().collect())
+    if changed:
+        # rebalancing gives each day few files, and a day with very many readings more than one task
+        written = merged.filter(F.col("_day").isin(changed)).select("_day", *order).hint("rebalance", "_day")
+        written.write.partitionBy("_day").parquet(path)
+    return changed
+
+
 def publish_by_day(readings: DataFrame, folder: str) -> list[str]:
     """Add delivered readings to the table in ``folder``; returns the days that were rewritten.
 
@@ -57,26 +94,21 @@ def publish_by_day(readings: DataFrame, folder: str) -> list[str]:
     their folders, and if that holds for all, no version is published.  One run may publish at a time.
     """
     spark = readings.sparkSession
-    columns = [c for c in readings.columns if c != S.SOURCE_FILE]
-    rows = readings.withColumn("_day", _day_key()).withColumn("_before", F.lit(None).cast("string"))
+    rows = readings.withColumn("_day", _day_key())
+    part = uuid.uuid4().hex
     before = current_version(spark, folder)
-    listed = None if before is None else read_version(spark, folder, before)
-    if listed is not None:
+    if before is None:
+        changed, listed = _write_new(rows, readings.columns, f"{folder}/days/{part}"), None
+    else:
+        listed = read_version(spark, folder, before)
+        rows = rows.withColumn("_before", F.lit(None).cast("string"))
         touched = rows.select(F.col("_day").alias("day")).distinct()
         published = _read_days(spark, folder, listed.join(touched, "day", "left_semi"))
         if published is not None:
             rows = rows.unionByName(published.withColumn("_day", _day_key()).withColumn("_before", F.col(S.SOURCE_FILE)))
-    merged = store(
-        rows.groupBy("_day", *columns).agg(F.min(S.SOURCE_FILE).alias(S.SOURCE_FILE), F.max("_before").alias("_before"))
-    )
-    news = merged.filter(~F.col("_before").eqNullSafe(F.col(S.SOURCE_FILE)))
-    changed = sorted(r[0] for r in news.select("_day").distinct().collect())
+        changed = _write_changed(rows, readings.columns, f"{folder}/days/{part}")
     if not changed:
         return []
-    part = uuid.uuid4().hex
-    # rebalancing gives each day few files, and a day with very many readings more than one task
-    written = merged.filter(F.col("_day").isin(changed)).select("_day", *readings.columns).hint("rebalance", "_day")
-    written.write.partitionBy("_day").parquet(f"{folder}/days/{part}")
     days = spark.createDataFrame([(day, part) for day in changed], "day string, part string")
     if listed is not None:
         days = days.unionByName(listed.filter(~F.col("day").isin(changed)))

@@ -1,5 +1,7 @@
 """The feed published by day: any split into deliveries ends the same, and only changed days are written."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,15 @@ def test_nothing_delivered(spark, tmp_path):
     assert days.publish_by_day(spark.createDataFrame([], SCHEMA), folder) == []
     with pytest.raises(FileNotFoundError):
         days.read_by_day(spark, folder)
+
+
+def test_new_table_moves_rows_once_and_cuts_large_days(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "table")
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(days, "store", lambda _: pytest.fail("rows are written twice"))
+    # made-up readings: 200 of one day, each delivered in two files
+    table = spark.createDataFrame([(f"v{i % 200}", DAY_1, f"{i // 200}.csv") for i in range(400)], SCHEMA)
+    assert days.publish_by_day(table, folder) == ["2026-03-01"]
+    assert len(glob.glob(f"{folder}/days/*/_day=2026-03-01/*.parquet")) > 1
+    got = days.read_by_day(spark, folder)
+    assert (got.count(), got.select(S.VEHICLE).distinct().count(), got.filter(F.col(S.SOURCE_FILE) != "0.csv").count()) == (200, 200, 0)
