@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetline.llm.tokens import ids_of_texts, load_tokenizer, row_slices
+from fleetline.llm.tokens import ids_of_texts, known_words, load_tokenizer, row_slices
 from fleetline.session import materialize
 
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEKABLE = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
@@ -119,7 +119,7 @@ def write_token_files(
         tokenizer, out, total, path = load_tokenizer(tokenizer_path), None, 0, ""
         for batch in batches:
             for rows in row_slices(batch, 1):
-                ids, bounds = ids_of_texts(tokenizer, rows.column(1), end_id)
+                ids, bounds = ids_of_texts(tokenizer, rows.column(1), end_id, known_words(tokenizer_path))
                 ids, bounds = ids.astype("<u4"), bounds.tolist()
                 if out is None:
                     path = f"{folder}/{uuid.uuid4().hex}.ids.zst"

@@ -21,6 +21,9 @@ from pyspark.sql import SparkSession
 # Text bytes handled at once inside a task; one longer text is handled alone.
 SLICE_BYTES = 12 << 20
 
+# Words and ids that a Python worker may remember from earlier texts.
+KNOWN_BYTES = 64 << 20
+
 # Bytes of a Parquet row group of texts; a task that writes holds one in memory.
 ROW_GROUP_BYTES = 16 << 20
 
@@ -91,12 +94,50 @@ def encode_distinct(tokenizer, words: pa.Array, chunk: int = 8192) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
 
-def ids_of_words(tokenizer, words: pa.ListArray, any_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+class KnownWords:
+    """Ids of the words met in earlier texts, so that a word is seldom encoded twice.
+
+    Starts anew when it holds more than ``max_bytes``.  For one tokenizer only.
+    """
+
+    def __init__(self, max_bytes: int = KNOWN_BYTES):
+        self.max_bytes = max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, tokenizer, words: pa.Array) -> pa.ListArray:
+        """One list of ids for each of these distinct words."""
+        words = words.cast(pa.string())
+        places = pc.index_in(words, value_set=self.words)
+        new = places.is_null()
+        unknown = words.filter(new)
+        places = places.to_numpy(zero_copy_only=False).copy()
+        places[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(unknown))
+        self.words = pa.concat_arrays([self.words, unknown])
+        self.ids = pa.concat_arrays([self.ids, encode_distinct(tokenizer, unknown)])
+        found = self.ids.take(pa.array(places.astype(np.int64)))
+        if self.words.nbytes + self.ids.nbytes > self.max_bytes:
+            self._forget()
+        return found
+
+
+@lru_cache(maxsize=4)
+def known_words(path: str) -> KnownWords:
+    """The words that this process remembers for the tokenizer of a file."""
+    return KnownWords()
+
+
+def ids_of_words(
+    tokenizer, words: pa.ListArray, any_case: bool = False, known: KnownWords | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """All ids of texts given as lists of words, and where each text's ids begin and end.
 
     ``any_case`` says that the tokenizer lowers A-Z, so that words that differ in
     nothing else are encoded once.  Words that may hold a special token are left alone,
     and so are words beyond ASCII: some capitals compose with a mark only once lowered.
+    Words that ``known`` remembers are not encoded again.
     """
     starts = words.offsets.to_numpy().astype(np.int64)
     table = words.flatten().dictionary_encode()
@@ -105,14 +146,17 @@ def ids_of_words(tokenizer, words: pa.ListArray, any_case: bool = False) -> tupl
         plain = pc.and_not(pc.string_is_ascii(distinct), pc.match_substring(distinct, "<|"))
         lower = pc.if_else(plain, pc.ascii_lower(distinct), distinct).dictionary_encode()
         distinct, places = lower.dictionary, lower.indices.take(places)
-    placed = encode_distinct(tokenizer, distinct).take(places)
+    encoded = known.encode(tokenizer, distinct) if known else encode_distinct(tokenizer, distinct)
+    placed = encoded.take(places)
     if not len(placed):
         return np.zeros(0, np.int32), np.zeros(len(words) + 1, np.int64)
     begins = placed.offsets.to_numpy().astype(np.int64)
     return placed.flatten().to_numpy(zero_copy_only=False), begins[starts - starts[0]] - begins[0]
 
 
-def ids_of_texts(tokenizer, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def ids_of_texts(
+    tokenizer, texts: pa.Array, end_id: int | None = None, known: KnownWords | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Ids and bounds of whole texts for a tokenizer that lowers case and drops white space.
 
     Null counts as empty.  With ``end_id``, that id closes every text.  Signs at
@@ -120,7 +164,7 @@ def ids_of_texts(tokenizer, texts: pa.Array, end_id: int | None = None) -> tuple
     of distinct words stays smaller.
     """
     apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,;:!?]+)(\s|$)", r"\1 \2\3")
-    ids, bounds = ids_of_words(tokenizer, pc.ascii_split_whitespace(apart), any_case=True)
+    ids, bounds = ids_of_words(tokenizer, pc.ascii_split_whitespace(apart), any_case=True, known=known)
     if end_id is None:
         return ids, bounds
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
