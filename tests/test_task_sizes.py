@@ -2,6 +2,7 @@
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetline import schema as S
@@ -9,6 +10,7 @@ from fleetline import session
 from fleetline.operators.ids import number_rows_ordered
 from fleetline.operators import matching
 from fleetline.plans import jobs as J
+from fleetline.sources import sinks
 from fleetline.streaming import jobs as SJ
 
 
@@ -51,3 +53,39 @@ def test_streamed_extraction_matches_each_reading_once(spark, tmp_path, monkeypa
     written = spark.read.option("header", True).csv(f"{tmp_path}/out")
     assert sorted(int(r[0]) for r in written.select(S.NODE_ID).collect()) == list(range(5, 35))
     assert seen.value == 30
+
+
+@pytest.fixture
+def large_files(monkeypatch):
+    """Makes files large at 20 rows; gives the plans of all frames written as CSV."""
+    plans, writer = [], sinks._writer
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return writer(df)
+
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(sinks, "_writer", noted)
+    return plans
+
+
+def _feed(spark, **values):
+    values = {S.VEHICLE: F.when(F.col("id") % 50 > 0, (F.col("id") % 50).cast("string")), **values}
+    return spark.range(200).select(*[values.get(c, F.lit("x")).alias(c) for c in S.FEED_COLUMNS])
+
+
+def _check_files(spark, folder, shards, first_id):
+    """At most ``shards`` files hold the 200 readings, each vehicle in one of them, with consecutive ids."""
+    files = glob.glob(f"{folder}/*.csv")
+    assert min(2, shards) <= len(files) <= shards
+    written = spark.read.option("header", True).csv(files).withColumn("_file", F.input_file_name())
+    assert sorted(int(r[0]) for r in written.select(S.NODE_ID).collect()) == list(range(first_id, first_id + 200))
+    assert written.groupBy(S.VEHICLE).agg(F.count_distinct("_file").alias("n")).filter("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("shards", [1, 4])
+def test_large_files_of_a_city_are_written_without_shuffling_readings(spark, tmp_path, large_files, shards):
+    readings = _feed(spark, **{S.CITY: F.lit("Linden"), S.STATE: F.lit("Kansas")})
+    assert J.extract_city(readings, "Linden", "Kansas", f"{tmp_path}/out", 7, shards).value == 200
+    _check_files(spark, f"{tmp_path}/out", shards, 7)
+    assert large_files and "hashpartitioning(vehicle" not in large_files[-1] and "SinglePartition" not in large_files[-1]
