@@ -89,3 +89,9 @@ def test_large_files_of_a_city_are_written_without_shuffling_readings(spark, tmp
     assert J.extract_city(readings, "Linden", "Kansas", f"{tmp_path}/out", 7, shards).value == 200
     _check_files(spark, f"{tmp_path}/out", shards, 7)
     assert large_files and "hashpartitioning(vehicle" not in large_files[-1] and "SinglePartition" not in large_files[-1]
+
+
+def test_large_shards_are_written_without_shuffling_readings(spark, tmp_path, large_files):
+    assert J.number_and_shard(_feed(spark), f"{tmp_path}/out", 2, 4).value == 200
+    _check_files(spark, f"{tmp_path}/out", 4, 2)
+    assert large_files and "hashpartitioning(vehicle" not in large_files[-1]
