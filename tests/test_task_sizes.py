@@ -95,3 +95,11 @@ def test_large_shards_are_written_without_shuffling_readings(spark, tmp_path, la
     assert J.number_and_shard(_feed(spark), f"{tmp_path}/out", 2, 4).value == 200
     _check_files(spark, f"{tmp_path}/out", 4, 2)
     assert large_files and "hashpartitioning(vehicle" not in large_files[-1]
+
+
+def test_large_files_of_a_boundary_are_written_without_shuffling_readings(spark, tmp_path, large_files):
+    catalog = spark.createDataFrame([("Linden", "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))")], "name string, wkt string")
+    readings = _feed(spark, **{S.LAT: F.lit("1"), S.LON: F.lit("1")})
+    assert J.validate_city(readings, catalog, "Linden", f"{tmp_path}/out", 9, 4).value == 1
+    _check_files(spark, f"{tmp_path}/out", 4, 9)
+    assert large_files and "hashpartitioning(vehicle" not in large_files[-1]
