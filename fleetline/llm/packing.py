@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.llm.tokens import ids_of_texts, load_tokenizer, row_slices
+from fleetline.llm.tokens import SLICE_BYTES, ids_of_texts, known_words, load_tokenizer, row_slices
 from fleetline.session import materialize
 
 PIECE = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>"
@@ -33,8 +33,9 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
-            for rows in row_slices(batch, 1):
-                ids, bounds = ids_of_texts(tokenizer, rows.column(1), end_id)
+            # Small slices take less memory, and cost little as known words are not encoded again.
+            for rows in row_slices(batch, 1, SLICE_BYTES // 3):
+                ids, bounds = ids_of_texts(tokenizer, rows.column(1), end_id, known_words(tokenizer_path))
                 ids = ids.astype("<u4")
                 lengths = np.diff(bounds)
                 pieces = -(-lengths // max_tokens)

@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 12 << 20
 
 # Words and ids that a Python worker may remember from earlier texts.
-KNOWN_BYTES = 64 << 20
+KNOWN_BYTES = 16 << 20
 
 # Bytes of a Parquet row group of texts; a task that writes holds one in memory.
 ROW_GROUP_BYTES = 16 << 20
