@@ -1,6 +1,7 @@
 """Feeds are dealt into more tasks and files as they grow."""
 
 import glob
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from fleetline import session
 from fleetline.operators.ids import number_rows_ordered
 from fleetline.operators import matching
 from fleetline.plans import jobs as J
+from fleetline.plans.batches import run_city_batches
 from fleetline.sources import sinks
 from fleetline.streaming import jobs as SJ
 
@@ -103,3 +105,18 @@ def test_large_files_of_a_boundary_are_written_without_shuffling_readings(spark,
     assert J.validate_city(readings, catalog, "Linden", f"{tmp_path}/out", 9, 4).value == 1
     _check_files(spark, f"{tmp_path}/out", 4, 9)
     assert large_files and "hashpartitioning(vehicle" not in large_files[-1]
+
+
+def test_more_rows_in_target_folders_take_more_tasks(spark, tmp_path, large_files, monkeypatch):
+    monkeypatch.setattr(J, "ROWS_PER_TASK", 20)
+    catalog = spark.createDataFrame([("Linden", "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))")], "name string, wkt string")
+    targets = spark.createDataFrame([("l", 1, "Linden;Kansas"), ("v", 1, "Linden")], "list_name string, ord int, spec string")
+    readings = _feed(spark, **{S.CITY: F.lit("Linden"), S.STATE: F.lit("Kansas"), S.LAT: F.lit("1"), S.LON: F.lit("1")})
+    got = J.extract_and_validate_cities(readings, catalog, targets, "l", f"{tmp_path}/all", f"{tmp_path}/kept", 5).frame
+    assert [(r["extracted"], r["kept"]) for r in got.collect()] == [(200, 200)]
+    J.validate_cities(readings, catalog, targets, "v", f"{tmp_path}/valid")
+    run_city_batches(readings, catalog, targets, f"{tmp_path}/lists", {"l": 5}, 7, shards=1)
+    for folder in ("all/*/*", "kept/*/*", "valid/*", "lists/*/*"):
+        assert 1 < len(glob.glob(f"{tmp_path}/{folder}/*.csv"))
+    dealt = [int(n) for plan in large_files for n in re.findall(r"hashpartitioning\(target_city.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(dealt) >= 3 and min(dealt) >= 40
